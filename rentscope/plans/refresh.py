@@ -44,7 +44,11 @@ AUDIT_SCHEMA = T.StructType(
 )
 AUDIT_COLUMNS = [f.name for f in AUDIT_SCHEMA.fields][:7]
 
-LAYOUT = (F.desc("num_listings"), F.asc_nulls_last("neighbourhood"))
+
+
+def layout():
+    """Stored row order: largest neighbourhoods first, then by name."""
+    return (F.desc("num_listings"), F.asc_nulls_last("neighbourhood"))
 
 
 @dataclass
@@ -73,7 +77,7 @@ def compute_summary(spark: SparkSession, folder: str, with_calendar_price: bool
 def write_summary(spark: SparkSession, summary: DataFrame, store: Store, table: str = SUMMARY_TABLE) -> str:
     """Store ``summary`` as ``store.schema.table``, laid out largest first."""
     ensure_schema(spark, store.schema, store.location)
-    return write_stored_table(summary, store.schema, table, f"{store.location}/{table}", LAYOUT)
+    return write_stored_table(summary, store.schema, table, f"{store.location}/{table}", layout())
 
 
 def read_stored(spark: SparkSession, name: str) -> DataFrame:
@@ -172,7 +176,7 @@ def refresh_summary(
     version = _new_version()
     table = f"{SUMMARY_TABLE}_v{version}"
     path = f"{store.location}/{SUMMARY_TABLE}_versions/{version}"
-    name = write_stored_table(summary, store.schema, table, path, LAYOUT)
+    name = write_stored_table(summary, store.schema, table, path, layout())
     written = spark.table(name)
     checks = quality.ops_checks(written).first().asDict()
     passed = bool(checks["passed"])
