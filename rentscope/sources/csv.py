@@ -16,6 +16,10 @@ from pyspark.sql import types as T
 # Texts that mean "no value" in an exported CSV field (besides an empty field).
 MISSING_TOKENS = ("NA", "NaN", "null")
 
+# Stand-in the reader gives an unquoted empty field, so that it can be told apart from
+# a quoted empty text; it becomes NULL when columns are cast.
+_EMPTY_FIELD = "\u0000"
+
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
@@ -46,6 +50,7 @@ def read_csv_checked(
 ) -> DataFrame:
     """Read a headered CSV file or folder and cast its columns by name to ``schema``.
 
+    An unquoted empty field is NULL and a quoted empty field (``""``) the empty text.
     Raises ``FileNotFoundError`` when ``path`` does not exist. Columns in the file but
     not in ``schema`` are kept as text after the declared ones; declared columns that
     the file lacks are left out, so a column check downstream can name them all.
@@ -58,6 +63,7 @@ def read_csv_checked(
         .option("inferSchema", "false")
         .option("multiLine", "true" if multi_line else "false")
         .option("mode", "FAILFAST")
+        .option("nullValue", _EMPTY_FIELD)
     )
     try:
         raw = reader.csv(path)

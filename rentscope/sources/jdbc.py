@@ -12,12 +12,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.sources.stored import ensure_schema
+
 
 def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties: Mapping[str, str]):
     """Smallest and largest ``key`` of ``table``, computed by the database."""
     probe = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, probe, properties=dict(properties)).first()
-    return row["LO"] if "LO" in row else row["lo"], row["HI"] if "HI" in row else row["hi"]
+    return row[0], row[1]
 
 
 def read_jdbc_ranges(
@@ -60,9 +62,7 @@ def copy_jdbc_tables(
     (for example text stored as CLOB). Returns one row per table with the row count
     of the written copy.
     """
-    spark.sql(
-        f"CREATE SCHEMA IF NOT EXISTS `{target_schema}` LOCATION '{target_location}'"
-    )
+    ensure_schema(spark, target_schema, target_location)
     counts = []
     for name, key in tables.items():
         df = read_jdbc_ranges(spark, url, name, key, num_partitions, properties)

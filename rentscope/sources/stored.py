@@ -13,8 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def ensure_schema(spark: SparkSession, schema: str, location: str) -> None:
-    """Create catalog schema ``schema`` at ``location`` unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{location}'")
+    """Create catalog schema ``schema`` unless it exists.
+
+    The schema's own folder is a subfolder of ``location`` that holds no table data:
+    dropping the schema removes that folder, but never the stored tables beside it.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{location.rstrip('/')}/_schema'")
 
 
 def write_stored_table(
