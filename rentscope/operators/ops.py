@@ -51,24 +51,29 @@ def listing_measures(
     calendar: DataFrame | None = None,
     review: DataFrame | None = None,
     anchor: Column | None = None,
+    counters: DataFrame | None = None,
+    reviews_per_listing: DataFrame | None = None,
 ) -> DataFrame:
     """Per warehouse listing with a known neighbourhood, exact per-listing measures.
 
     With ``calendar``: rate_30 and rate_365 (decimal, 0 without rows) and price_30
     (decimal, NULL without priced window rows). With ``review``: total_reviews (0 when
-    none).
+    none). Incremental jobs pass the per-listing ``counters`` (as made by
+    :func:`listing_calendar_counters`) and ``reviews_per_listing`` (listing_id,
+    total_reviews) they maintain instead of the raw facts.
     """
     out = warehouse_listings(listing, neighbourhood)
-    if calendar is not None:
-        counters = listing_calendar_counters(calendar, anchor)
+    if calendar is not None or counters is not None:
+        if counters is None:
+            counters = listing_calendar_counters(calendar, anchor)
         out = out.join(counters, "listing_id", "left").select(
             *out.columns,
             F.coalesce(exact_ratio(F.col("available_window"), F.col("rows_window")), F.lit(0)).alias("rate_30"),
             F.coalesce(exact_ratio(F.col("available_all"), F.col("rows_all")), F.lit(0)).alias("rate_365"),
             window_price(F.col("price_cents_window"), F.col("priced_window")).alias("price_30"),
         )
-    if review is not None:
-        counts = review_counts(review)
+    if review is not None or reviews_per_listing is not None:
+        counts = reviews_per_listing if reviews_per_listing is not None else review_counts(review)
         cols = out.columns
         out = out.join(counts, "listing_id", "left").select(
             *cols, F.coalesce(F.col("total_reviews"), F.lit(0)).cast("bigint").alias("total_reviews")
@@ -108,13 +113,23 @@ def ops_summary(
     calendar: DataFrame | None = None,
     review: DataFrame | None = None,
     with_calendar_price: bool = False,
+    counters: DataFrame | None = None,
+    reviews_per_listing: DataFrame | None = None,
 ) -> DataFrame:
     """The operational summary, largest neighbourhoods first.
 
     Leaving out ``calendar`` or ``review`` leaves out the measures built from them,
     so a dashboard card that needs only listing counts never reads the facts.
+    ``counters`` and ``reviews_per_listing`` replace the raw facts with maintained
+    per-listing tables (see :func:`listing_measures`).
     """
-    m = listing_measures(listing, neighbourhood, calendar, review)
+    m = listing_measures(
+        listing, neighbourhood, calendar, review, counters=counters, reviews_per_listing=reviews_per_listing
+    )
+    if counters is not None:
+        calendar = counters
+    if reviews_per_listing is not None:
+        review = reviews_per_listing
     aggs = [
         F.count("listing_id").alias("num_listings"),
         F.sum("listing_price").alias("_price_total"),
