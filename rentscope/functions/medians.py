@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+
+def _q(name: str) -> str:
+    return f"`{name}`"
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median") -> DataFrame:
@@ -22,32 +25,36 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "m
     count is even, over non-NULL values. Decimal inputs stay exact; the column keeps
     Spark's type for ``(a + b) / 2``. Groups with only NULL values have no row.
     """
-    keys = list(keys)
+    ks = [_q(c) for c in keys]
+    k = ", ".join(ks)
+    v = _q(value)
     counted = (
         df.select(*keys, value)
-        .where(F.col(value).isNotNull())
+        .where(f"{v} IS NOT NULL")
         .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg({"*": "count"})
+        .withColumnRenamed("count(1)", "_n")
     )
-    group = Window.partitionBy(*keys)
-    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        counted.withColumn("_upto", F.sum("_n").over(running))
-        .withColumn("_total", F.sum("_n").over(group))
-        .withColumn("_lo", F.floor((F.col("_total") + 1) / 2))
-        .withColumn("_hi", F.floor(F.col("_total") / 2) + 1)
-        .withColumn("_from", F.col("_upto") - F.col("_n") + 1)
+    ranked = counted.selectExpr(
+        *ks,
+        f"{v} AS _v",
+        "_n",
+        f"sum(_n) OVER (PARTITION BY {k} ORDER BY {v} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _upto",
+        f"sum(_n) OVER (PARTITION BY {k}) AS _total",
+    ).selectExpr(
+        *ks,
+        "_v",
+        "_upto - _n + 1 AS _from",
+        "_upto",
+        "(_total + 1) div 2 AS _lo",
+        "_total div 2 + 1 AS _hi",
     )
-
-    def holds(rank: str):
-        return (F.col("_from") <= F.col(rank)) & (F.col(rank) <= F.col("_upto"))
-
+    lo = "(_from <= _lo AND _lo <= _upto)"
+    hi = "(_from <= _hi AND _hi <= _upto)"
     return (
-        ranked.where(holds("_lo") | holds("_hi"))
+        ranked.where(f"{lo} OR {hi}")
+        .selectExpr(*ks, f"CASE WHEN {lo} THEN _v END AS _a", f"CASE WHEN {hi} THEN _v END AS _b")
         .groupBy(*keys)
-        .agg(
-            F.max(F.when(holds("_lo"), F.col(value))).alias("_a"),
-            F.max(F.when(holds("_hi"), F.col(value))).alias("_b"),
-        )
-        .select(*keys, ((F.col("_a") + F.col("_b")) / 2).alias(alias))
+        .agg({"_a": "max", "_b": "max"})
+        .selectExpr(*ks, f"(`max(_a)` + `max(_b)`) / 2 AS {_q(alias)}")
     )

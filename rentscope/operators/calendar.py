@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.functions import exact_ratio
+from rentscope.functions.rounding import exact_ratio_sql
 
 # Trailing window length in days before the anchor; the window holds this many + 1 dates.
 TRAILING_DAYS = 30
@@ -50,21 +50,25 @@ def listing_calendar_counters(
     count each time.
     """
     anchor = anchor if anchor is not None else anchor_date(calendar)
-    in_window = F.col("date") >= F.date_sub(anchor, days)
-    is_available = F.coalesce(F.col("available"), F.lit(False))
-    return calendar.groupBy("listing_id").agg(
-        F.count(F.lit(1)).alias("rows_all"),
-        F.count_if(is_available).alias("available_all"),
-        F.count_if(in_window).alias("rows_window"),
-        F.count_if(in_window & is_available).alias("available_window"),
-        F.sum(F.when(in_window, _cents(F.col("price")))).alias("price_cents_window"),
-        F.count(F.when(in_window, F.col("price"))).alias("priced_window"),
+    tagged = calendar.select(
+        "listing_id",
+        "available",
+        "price",
+        (F.col("date") >= F.date_sub(anchor, days)).alias("_in_window"),
+    )
+    return tagged.groupBy("listing_id").agg(
+        F.expr("count(1) AS rows_all"),
+        F.expr("count_if(coalesce(available, false)) AS available_all"),
+        F.expr("count_if(_in_window) AS rows_window"),
+        F.expr("count_if(_in_window AND coalesce(available, false)) AS available_window"),
+        F.expr("sum(CASE WHEN _in_window THEN CAST(price * 100 AS BIGINT) END) AS price_cents_window"),
+        F.expr("count(CASE WHEN _in_window THEN price END) AS priced_window"),
     )
 
 
-def window_price(cents: Column, priced: Column) -> Column:
+def window_price_sql(cents: str, priced: str) -> str:
     """Exact mean calendar price in the window as decimal(38,18); NULL without prices."""
-    return exact_ratio(cents, priced * F.lit(100))
+    return exact_ratio_sql(cents, f"({priced}) * 100")
 
 
 def calendar_trailing(calendar: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:

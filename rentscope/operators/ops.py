@@ -19,12 +19,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.functions import exact_median, exact_ratio, mean_half_away, round_half_away
+from rentscope.functions.medians import exact_median
+from rentscope.functions.rounding import (
+    exact_ratio_sql,
+    mean_half_away_sql,
+    round_half_away_sql,
+)
 from rentscope.operators.calendar import (
     TRAILING_DAYS,
     anchor_date,
     listing_calendar_counters,
-    window_price,
+    window_price_sql,
 )
 from rentscope.operators.reviews import review_counts
 
@@ -39,9 +44,18 @@ def largest_first(df: DataFrame) -> DataFrame:
     return df.orderBy(F.desc("num_listings"), F.asc_nulls_last("neighbourhood"))
 
 
+def largest_first_small(df: DataFrame) -> DataFrame:
+    """:func:`largest_first` for a result with one row per neighbourhood.
+
+    Neighbourhoods are a fixed, small set, so the rows are gathered into one partition
+    and sorted there, which saves the sampling pass of a distributed sort.
+    """
+    return df.coalesce(1).sortWithinPartitions(F.desc("num_listings"), F.asc_nulls_last("neighbourhood"))
+
+
 def warehouse_listings(listing: DataFrame, neighbourhood: DataFrame) -> DataFrame:
     """Listings whose neighbourhood id is known, with that neighbourhood's name."""
-    names = neighbourhood.select("neighbourhood_id", F.col("name").alias("neighbourhood"))
+    names = neighbourhood.selectExpr("neighbourhood_id", "name AS neighbourhood")
     return listing.join(names, "neighbourhood_id", "inner")
 
 
@@ -62,21 +76,24 @@ def listing_measures(
     :func:`listing_calendar_counters`) and ``reviews_per_listing`` (listing_id,
     total_reviews) they maintain instead of the raw facts.
     """
-    out = warehouse_listings(listing, neighbourhood)
+    out = warehouse_listings(listing, neighbourhood).select(
+        "listing_id", "neighbourhood", "listing_price", "minimum_nights", "room_type"
+    )
+    cols = ["listing_id", "neighbourhood", "listing_price", "minimum_nights", "room_type"]
     if calendar is not None or counters is not None:
         if counters is None:
             counters = listing_calendar_counters(calendar, anchor)
-        out = out.join(counters, "listing_id", "left").select(
-            *out.columns,
-            F.coalesce(exact_ratio(F.col("available_window"), F.col("rows_window")), F.lit(0)).alias("rate_30"),
-            F.coalesce(exact_ratio(F.col("available_all"), F.col("rows_all")), F.lit(0)).alias("rate_365"),
-            window_price(F.col("price_cents_window"), F.col("priced_window")).alias("price_30"),
+        out = out.join(counters, "listing_id", "left").selectExpr(
+            *cols,
+            f"coalesce({exact_ratio_sql('available_window', 'rows_window')}, 0) AS rate_30",
+            f"coalesce({exact_ratio_sql('available_all', 'rows_all')}, 0) AS rate_365",
+            f"{window_price_sql('price_cents_window', 'priced_window')} AS price_30",
         )
+        cols = cols + ["rate_30", "rate_365", "price_30"]
     if review is not None or reviews_per_listing is not None:
         counts = reviews_per_listing if reviews_per_listing is not None else review_counts(review)
-        cols = out.columns
-        out = out.join(counts, "listing_id", "left").select(
-            *cols, F.coalesce(F.col("total_reviews"), F.lit(0)).cast("bigint").alias("total_reviews")
+        out = out.join(counts, "listing_id", "left").selectExpr(
+            *cols, "CAST(coalesce(total_reviews, 0) AS BIGINT) AS total_reviews"
         )
     return out
 
@@ -86,25 +103,26 @@ def listing_metrics(
 ) -> DataFrame:
     """The per-listing table under the operational summary, with double measures."""
     m = listing_measures(listing, neighbourhood, calendar, review)
-    return m.select(
+    return m.selectExpr(
         "listing_id",
         "neighbourhood",
         "listing_price",
         "minimum_nights",
-        F.col("rate_30").cast("double").alias("availability_30_rate"),
-        F.col("rate_365").cast("double").alias("availability_365_rate"),
-        F.col("price_30").cast("double").alias("avg_calendar_price_30"),
+        "CAST(rate_30 AS DOUBLE) AS availability_30_rate",
+        "CAST(rate_365 AS DOUBLE) AS availability_365_rate",
+        "CAST(price_30 AS DOUBLE) AS avg_calendar_price_30",
         "total_reviews",
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _attach(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys`` where NULL matches NULL (a NULL name is a group)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
-    extra = [c for c in right.columns if c not in keys]
-    return left.join(right, cond, "left").select(*[left[c] for c in left.columns], *[right[c] for c in extra])
+    return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
 
 
 def ops_summary(
@@ -126,47 +144,40 @@ def ops_summary(
     m = listing_measures(
         listing, neighbourhood, calendar, review, counters=counters, reviews_per_listing=reviews_per_listing
     )
-    if counters is not None:
-        calendar = counters
-    if reviews_per_listing is not None:
-        review = reviews_per_listing
+    has_calendar = calendar is not None or counters is not None
+    has_reviews = review is not None or reviews_per_listing is not None
     aggs = [
-        F.count("listing_id").alias("num_listings"),
-        F.sum("listing_price").alias("_price_total"),
-        F.count("listing_price").alias("_price_n"),
-        F.sum("minimum_nights").alias("_nights_total"),
-        F.count("minimum_nights").alias("_nights_n"),
+        "count(listing_id) AS num_listings",
+        "sum(listing_price) AS _price_total",
+        "count(listing_price) AS _price_n",
+        "sum(minimum_nights) AS _nights_total",
+        "count(minimum_nights) AS _nights_n",
     ]
-    if review is not None:
-        aggs.append(F.coalesce(F.sum("total_reviews"), F.lit(0)).cast("bigint").alias("total_reviews"))
-    if calendar is not None:
-        aggs += [
-            F.sum("rate_30").alias("_rate_30"),
-            F.sum("rate_365").alias("_rate_365"),
-            F.sum(F.coalesce(F.col("price_30"), F.lit(0))).alias("_price_30"),
-        ]
-    rolled = m.groupBy("neighbourhood").agg(*aggs)
+    if has_reviews:
+        aggs.append("CAST(coalesce(sum(total_reviews), 0) AS BIGINT) AS total_reviews")
+    if has_calendar:
+        aggs += ["sum(rate_30) AS _rate_30", "sum(rate_365) AS _rate_365", "sum(coalesce(price_30, 0)) AS _price_30"]
+    rolled = m.groupBy("neighbourhood").agg(*[F.expr(a) for a in aggs])
     medians = exact_median(warehouse_listings(listing, neighbourhood), ["neighbourhood"], "listing_price", "_median")
-    rolled = _null_safe_join(rolled, medians, ["neighbourhood"])
+    rolled = _attach(rolled, medians, ["neighbourhood"])
 
-    n = F.col("num_listings")
     cols = [
         "neighbourhood",
         "num_listings",
-        mean_half_away(F.col("_price_total"), F.col("_price_n"), 2, total_scale=2).alias("avg_price"),
-        F.col("_median").cast("double").alias("median_price"),
-        mean_half_away(F.col("_nights_total"), F.col("_nights_n"), 2).alias("avg_minimum_nights"),
+        f"{mean_half_away_sql('_price_total', '_price_n', 2, total_scale=2)} AS avg_price",
+        "CAST(_median AS DOUBLE) AS median_price",
+        f"{mean_half_away_sql('_nights_total', '_nights_n', 2)} AS avg_minimum_nights",
     ]
-    if review is not None:
-        cols += ["total_reviews", mean_half_away(F.col("total_reviews"), n, 2).alias("reviews_per_listing")]
-    if calendar is not None:
+    if has_reviews:
+        cols += ["total_reviews", f"{mean_half_away_sql('total_reviews', 'num_listings', 2)} AS reviews_per_listing"]
+    if has_calendar:
         cols += [
-            round_half_away(F.col("_rate_30") / n, 4).alias("availability_30_rate"),
-            round_half_away(F.col("_rate_365") / n, 4).alias("availability_365_rate"),
+            f"{round_half_away_sql('_rate_30 / num_listings', 4)} AS availability_30_rate",
+            f"{round_half_away_sql('_rate_365 / num_listings', 4)} AS availability_365_rate",
         ]
         if with_calendar_price:
-            cols.append(round_half_away(F.col("_price_30") / n, 2).alias("avg_calendar_price_30"))
-    return largest_first(rolled.select(*cols))
+            cols.append(f"{round_half_away_sql('_price_30 / num_listings', 2)} AS avg_calendar_price_30")
+    return largest_first_small(rolled.selectExpr(*cols))
 
 
 def room_type_summary(listing: DataFrame, neighbourhood: DataFrame) -> DataFrame:
@@ -174,16 +185,16 @@ def room_type_summary(listing: DataFrame, neighbourhood: DataFrame) -> DataFrame
     base = warehouse_listings(listing, neighbourhood)
     keys = ["neighbourhood", "room_type"]
     rolled = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("num_listings"),
-        F.sum("listing_price").alias("_total"),
-        F.count("listing_price").alias("_n"),
+        F.expr("count(1) AS num_listings"),
+        F.expr("sum(listing_price) AS _total"),
+        F.expr("count(listing_price) AS _n"),
     )
     medians = exact_median(base, keys, "listing_price", "_median")
-    return _null_safe_join(rolled, medians, keys).select(
+    return _attach(rolled, medians, keys).selectExpr(
         *keys,
         "num_listings",
-        mean_half_away(F.col("_total"), F.col("_n"), 2, total_scale=2).alias("avg_price"),
-        F.col("_median").cast("double").alias("median_price"),
+        f"{mean_half_away_sql('_total', '_n', 2, total_scale=2)} AS avg_price",
+        "CAST(_median AS DOUBLE) AS median_price",
     )
 
 
@@ -198,8 +209,8 @@ def approx_median_price(
     """
     base = warehouse_listings(listing, neighbourhood)
     return base.groupBy("neighbourhood").agg(
-        F.count(F.lit(1)).alias("num_listings"),
-        F.percentile_approx("listing_price", 0.5, accuracy).cast("double").alias("approx_median_price"),
+        F.expr("count(1) AS num_listings"),
+        F.expr(f"CAST(percentile_approx(listing_price, 0.5, {accuracy}) AS DOUBLE) AS approx_median_price"),
     )
 
 
@@ -272,20 +283,19 @@ def ops_summary_history(
         .select("listing_id", "neighbourhood", month_end_back(latest, F.col("_k")).alias("as_of"))
     )
     joined = base.join(cal, ["listing_id", "as_of"], "left").join(rev, ["listing_id", "as_of"], "left")
-    rate = F.coalesce(exact_ratio(F.col("_available"), F.col("_rows")), F.lit(0))
-    price = F.coalesce(window_price(F.col("_cents"), F.col("_priced")), F.lit(0))
+    rate = f"coalesce({exact_ratio_sql('_available', '_rows')}, 0)"
+    price = f"coalesce({window_price_sql('_cents', '_priced')}, 0)"
     rolled = joined.groupBy("as_of", "neighbourhood").agg(
-        F.count(F.lit(1)).alias("num_listings"),
-        F.coalesce(F.sum("_reviews"), F.lit(0)).cast("bigint").alias("total_reviews"),
-        F.sum(rate).alias("_rate"),
-        F.sum(price).alias("_price"),
+        F.expr("count(1) AS num_listings"),
+        F.expr("CAST(coalesce(sum(_reviews), 0) AS BIGINT) AS total_reviews"),
+        F.expr(f"sum({rate}) AS _rate"),
+        F.expr(f"sum({price}) AS _price"),
     )
-    n = F.col("num_listings")
-    return rolled.select(
+    return rolled.selectExpr(
         "as_of",
         "neighbourhood",
         "num_listings",
         "total_reviews",
-        round_half_away(F.col("_rate") / n, 4).alias("availability_30_rate"),
-        round_half_away(F.col("_price") / n, 2).alias("avg_calendar_price_30"),
+        f"{round_half_away_sql('_rate / num_listings', 4)} AS availability_30_rate",
+        f"{round_half_away_sql('_price / num_listings', 2)} AS avg_calendar_price_30",
     ).orderBy(F.desc("as_of"), F.desc("num_listings"), F.asc_nulls_last("neighbourhood"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.functions import clean_double, exact_median, pseudonym, round_half_even
+from rentscope.functions import exact_median, pseudonym
+from rentscope.functions.rounding import round_half_even_sql
 from rentscope.schemas import SNAPSHOT_SUMMARY_COLUMNS
 
 # Columns the snapshot summary needs, in the order they are reported.
@@ -54,32 +55,32 @@ def neighbourhood_stats(listings: DataFrame) -> DataFrame:
     median comes from a separate ranked pass over distinct prices per group.
     """
     require_snapshot_columns(listings)
-    rows = listings.where(F.col("neighbourhood").isNotNull()).select(
+    rows = listings.where("neighbourhood IS NOT NULL").selectExpr(
         "neighbourhood",
         "listing_id",
-        clean_double(F.col("price")).alias("price"),
+        "CASE WHEN isnan(price) THEN NULL ELSE price END AS price",
         "minimum_nights",
         "availability_365",
         "number_of_reviews",
     )
     measures = rows.groupBy("neighbourhood").agg(
-        F.count("listing_id").alias("num_listings"),
-        F.avg("price").alias("avg_price"),
-        F.avg("minimum_nights").alias("avg_minimum_nights"),
-        F.avg("availability_365").alias("availability_365_avg"),
-        F.coalesce(F.sum("number_of_reviews"), F.lit(0)).cast("bigint").alias("total_reviews"),
+        F.expr("count(listing_id) AS num_listings"),
+        F.expr("avg(price) AS avg_price"),
+        F.expr("avg(minimum_nights) AS avg_minimum_nights"),
+        F.expr("avg(availability_365) AS availability_365_avg"),
+        F.expr("CAST(coalesce(sum(number_of_reviews), 0) AS BIGINT) AS total_reviews"),
     )
     medians = exact_median(rows, ["neighbourhood"], "price", "median_price")
-    ratio = F.try_divide(F.col("total_reviews").cast("double"), F.col("num_listings").cast("double"))
-    return measures.join(medians, "neighbourhood", "left").select(
+    ratio = "try_divide(CAST(total_reviews AS DOUBLE), CAST(num_listings AS DOUBLE))"
+    return measures.join(medians, "neighbourhood", "left").selectExpr(
         "neighbourhood",
         "num_listings",
-        round_half_even(F.col("avg_price")).alias("avg_price"),
-        round_half_even(F.col("median_price").cast("double")).alias("median_price"),
-        round_half_even(F.col("avg_minimum_nights")).alias("avg_minimum_nights"),
-        round_half_even(F.col("availability_365_avg")).alias("availability_365_avg"),
+        f"{round_half_even_sql('avg_price')} AS avg_price",
+        f"{round_half_even_sql('CAST(median_price AS DOUBLE)')} AS median_price",
+        f"{round_half_even_sql('avg_minimum_nights')} AS avg_minimum_nights",
+        f"{round_half_even_sql('availability_365_avg')} AS availability_365_avg",
         "total_reviews",
-        round_half_even(ratio).alias("reviews_per_listing"),
+        f"{round_half_even_sql(ratio)} AS reviews_per_listing",
     )
 
 
@@ -96,11 +97,17 @@ def attach_segments(stats: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def snapshot_summary(listings: DataFrame, segments: DataFrame) -> DataFrame:
-    """The snapshot summary: measures per neighbourhood plus segment labels, by name."""
+    """The snapshot summary: measures per neighbourhood plus segment labels, by name.
+
+    One row per neighbourhood and matching segment row, a small set, so the rows are
+    gathered into one partition and sorted there.
+    """
     summary = attach_segments(neighbourhood_stats(listings), segments)
     extra = [c for c in summary.columns if c not in SNAPSHOT_SUMMARY_COLUMNS]
-    return summary.select(*SNAPSHOT_SUMMARY_COLUMNS, *extra).orderBy(
-        F.asc("neighbourhood"), F.asc("tourism_segment"), F.asc("priority_level")
+    return (
+        summary.select(*SNAPSHOT_SUMMARY_COLUMNS, *extra)
+        .coalesce(1)
+        .sortWithinPartitions(F.asc("neighbourhood"), F.asc("tourism_segment"), F.asc("priority_level"))
     )
 
 

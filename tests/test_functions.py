@@ -7,23 +7,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentscope.functions import exact_median, exact_ratio, mean_half_away, pseudonym, round_half_away, round_half_even
+from rentscope.functions.rounding import exact_ratio_sql
 
 
 def test_round_half_even_one_place(spark):
     df = spark.createDataFrame([(25.25,), (1.25,), (0.25,), (0.35,), (21.5,), (-0.25,)], "x double")
-    got = [r[0] for r in df.select(round_half_even(F.col("x"))).collect()]
+    got = [r[0] for r in df.select(round_half_even("x")).collect()]
     assert got == [25.2, 1.2, 0.2, 0.4, 21.5, -0.2]
 
 
 def test_rates_are_rounded_once_from_exact_values(spark):
     df = spark.createDataFrame([(39, 365), (1, 32), (0, 5)], "a bigint, b bigint")
-    got = [r[0] for r in df.select(round_half_away(exact_ratio(F.col("a"), F.col("b")), 4)).collect()]
+    got = [r[0] for r in df.select(round_half_away(exact_ratio_sql("a", "b"), 4)).collect()]
     assert got == [0.1068, 0.0313, 0.0]
 
 
 def test_exact_ratio_of_zero_denominator_is_null(spark):
     df = spark.createDataFrame([(3, 0)], "a bigint, b bigint")
-    assert df.select(exact_ratio(F.col("a"), F.col("b"))).first()[0] is None
+    assert df.select(exact_ratio("a", "b")).first()[0] is None
 
 
 def test_mean_half_away_matches_exact_decimal_rounding(spark):
@@ -35,7 +36,7 @@ def test_mean_half_away_matches_exact_decimal_rounding(spark):
         rows.append((total, n))
     rows += [(Decimal("200.01"), 2), (Decimal("-200.01"), 2), (Decimal("0.00"), 3)]
     df = spark.createDataFrame(rows, "total decimal(20,2), n bigint")
-    got = [r[0] for r in df.select(mean_half_away(F.col("total"), F.col("n"), 2, total_scale=2)).collect()]
+    got = [r[0] for r in df.select(mean_half_away("total", "n", 2, total_scale=2)).collect()]
     for (total, n), value in zip(rows, got):
         q = abs(total) / n
         want = float(q.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) * (1 if total >= 0 else -1)
@@ -44,7 +45,7 @@ def test_mean_half_away_matches_exact_decimal_rounding(spark):
 
 def test_mean_half_away_of_zero_count_is_null(spark):
     df = spark.createDataFrame([(5, 0)], "t bigint, n bigint")
-    assert df.select(mean_half_away(F.col("t"), F.col("n"), 2)).first()[0] is None
+    assert df.select(mean_half_away("t", "n", 2)).first()[0] is None
 
 
 def test_pseudonym_matches_sha256_and_keeps_null(spark):
