@@ -2,8 +2,9 @@
 
 The trailing window is anchored on the latest date of the whole calendar (rows of
 unknown listings included) and holds 31 dates: the anchor and the 30 days before it.
-The anchor is a scalar subquery over the date column, evaluated once per plan; it
-reaches the parquet scan as a pushed filter wherever rows are filtered by it.
+The anchor is found first, by a one-row aggregate over the date column, and enters
+later plans as a literal: filters on it are then pushed into the parquet scan, where
+they skip row groups and, on a date-partitioned calendar, whole partitions.
 
 Calendar rows are the second-largest input, so every measure here is a single
 map-side combined aggregate over the rows, with whole-number counters (prices in
@@ -24,8 +25,9 @@ STALE_DAYS = 365
 
 
 def anchor_date(calendar: DataFrame) -> Column:
-    """The latest calendar date as a scalar subquery column."""
-    return calendar.select(F.max("date")).scalar()
+    """The latest calendar date, as a date literal (NULL for an empty calendar)."""
+    latest = calendar.agg(F.max("date")).first()[0]
+    return F.lit(latest).cast("date")
 
 
 def calendar_anchor_date(calendar: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
