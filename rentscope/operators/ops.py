@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.functions.medians import exact_median
+from rentscope.functions.medians import exact_median, median_rollup_sql
 from rentscope.functions.rounding import (
     exact_ratio_sql,
     mean_half_away_sql,
@@ -140,27 +140,22 @@ def ops_summary(
     so a dashboard card that needs only listing counts never reads the facts.
     ``counters`` and ``reviews_per_listing`` replace the raw facts with maintained
     per-listing tables (see :func:`listing_measures`).
+
+    The per-listing fact tables are built first; the joins, the roll-up and the
+    median are then one SQL statement over them, which Spark analyzes once. Sums and
+    the median come from one reduction per neighbourhood and price (see
+    :func:`median_rollup_sql`), so no second branch is joined back.
     """
-    m = listing_measures(
-        listing, neighbourhood, calendar, review, counters=counters, reviews_per_listing=reviews_per_listing
-    )
-    has_calendar = calendar is not None or counters is not None
-    has_reviews = review is not None or reviews_per_listing is not None
-    aggs = [
-        "count(listing_id) AS num_listings",
-        "sum(listing_price) AS _price_total",
-        "count(listing_price) AS _price_n",
-        "sum(minimum_nights) AS _nights_total",
-        "count(minimum_nights) AS _nights_n",
+    frames = {"listing": listing, "neighbourhood": neighbourhood}
+    measures = ["m.listing_id", "m.neighbourhood", "m.listing_price", "m.minimum_nights"]
+    joins = []
+    partials = [
+        ("num_listings", "count(listing_id)"),
+        ("_price_total", "sum(listing_price)"),
+        ("_price_n", "count(listing_price)"),
+        ("_nights_total", "sum(minimum_nights)"),
+        ("_nights_n", "count(minimum_nights)"),
     ]
-    if has_reviews:
-        aggs.append("CAST(coalesce(sum(total_reviews), 0) AS BIGINT) AS total_reviews")
-    if has_calendar:
-        aggs += ["sum(rate_30) AS _rate_30", "sum(rate_365) AS _rate_365", "sum(coalesce(price_30, 0)) AS _price_30"]
-    rolled = m.groupBy("neighbourhood").agg(*[F.expr(a) for a in aggs])
-    medians = exact_median(warehouse_listings(listing, neighbourhood), ["neighbourhood"], "listing_price", "_median")
-    rolled = _attach(rolled, medians, ["neighbourhood"])
-
     cols = [
         "neighbourhood",
         "num_listings",
@@ -168,16 +163,40 @@ def ops_summary(
         "CAST(_median AS DOUBLE) AS median_price",
         f"{mean_half_away_sql('_nights_total', '_nights_n', 2)} AS avg_minimum_nights",
     ]
-    if has_reviews:
-        cols += ["total_reviews", f"{mean_half_away_sql('total_reviews', 'num_listings', 2)} AS reviews_per_listing"]
-    if has_calendar:
+    if review is not None or reviews_per_listing is not None:
+        frames["reviews"] = reviews_per_listing if reviews_per_listing is not None else review_counts(review)
+        joins.append("LEFT JOIN {reviews} rv ON rv.listing_id = m.listing_id")
+        measures.append("CAST(coalesce(rv.total_reviews, 0) AS BIGINT) AS total_reviews")
+        partials.append(("total_reviews", "sum(total_reviews)"))
+        cols += [
+            "CAST(coalesce(total_reviews, 0) AS BIGINT) AS total_reviews",
+            f"{mean_half_away_sql('coalesce(total_reviews, 0)', 'num_listings', 2)} AS reviews_per_listing",
+        ]
+    if calendar is not None or counters is not None:
+        frames["counters"] = counters if counters is not None else listing_calendar_counters(calendar)
+        joins.append("LEFT JOIN {counters} c ON c.listing_id = m.listing_id")
+        measures += [
+            f"coalesce({exact_ratio_sql('c.available_window', 'c.rows_window')}, 0) AS rate_30",
+            f"coalesce({exact_ratio_sql('c.available_all', 'c.rows_all')}, 0) AS rate_365",
+            f"coalesce({window_price_sql('c.price_cents_window', 'c.priced_window')}, 0) AS price_30",
+        ]
+        partials += [("_rate_30", "sum(rate_30)"), ("_rate_365", "sum(rate_365)"), ("_price_30", "sum(price_30)")]
         cols += [
             f"{round_half_away_sql('_rate_30 / num_listings', 4)} AS availability_30_rate",
             f"{round_half_away_sql('_rate_365 / num_listings', 4)} AS availability_365_rate",
         ]
         if with_calendar_price:
             cols.append(f"{round_half_away_sql('_price_30 / num_listings', 2)} AS avg_calendar_price_30")
-    return largest_first_small(rolled.selectExpr(*cols))
+    statement = f"""
+        WITH named AS (
+            SELECT l.listing_id, n.name AS neighbourhood, l.listing_price, l.minimum_nights
+            FROM {{listing}} l JOIN {{neighbourhood}} n ON l.neighbourhood_id = n.neighbourhood_id
+        ),
+        measured AS (SELECT {", ".join(measures)} FROM named m {" ".join(joins)}),
+        rolled AS ({median_rollup_sql("measured", ["neighbourhood"], "listing_price", partials, "_median")})
+        SELECT {", ".join(cols)} FROM rolled
+    """
+    return largest_first_small(listing.sparkSession.sql(statement, **frames))
 
 
 def room_type_summary(listing: DataFrame, neighbourhood: DataFrame) -> DataFrame:

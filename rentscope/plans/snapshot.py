@@ -81,7 +81,7 @@ SCREENED_TABLES = ("listings", "host", "listing", "review", "calendar_day", "nei
 
 
 def pii_column_check(spark: SparkSession, folder: str) -> DataFrame:
-    return privacy.pii_column_check(spark, read_tables(spark, folder, SCREENED_TABLES))
+    return privacy.pii_column_check(spark, read_tables(spark, folder, SCREENED_TABLES, all_columns=True))
 
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,12 +31,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of ``folder`` and cast it to its declared schema when known."""
-    df = spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, all_columns: bool = False) -> DataFrame:
+    """Read one table of ``folder`` with its declared schema when known.
+
+    A declared schema is handed to the reader, so the scan starts without a footer
+    inference job and reads the declared columns by name (Spark widens compatible
+    file types such as int to bigint). ``all_columns`` instead infers the file schema
+    and keeps undeclared columns after the declared ones, cast by name; the
+    personal-data screen uses it to see every column a file carries.
+    """
+    path = table_path(folder, name)
     schema = schemas.TABLES.get(name)
-    return conform(df, schema) if schema is not None else df
+    if schema is None:
+        return spark.read.parquet(path)
+    if all_columns:
+        return conform(spark.read.parquet(path), schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, folder, name) for name in names}
+def read_tables(
+    spark: SparkSession, folder: str, names: Iterable[str], all_columns: bool = False
+) -> dict[str, DataFrame]:
+    return {name: read_table(spark, folder, name, all_columns) for name in names}
