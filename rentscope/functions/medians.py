@@ -60,27 +60,27 @@ def median_rollup_sql(
     values form a row of their own, counted in the totals but not in the median), the
     running count over the value order then finds the middle ranks, and the last
     aggregate adds the partials up per group. Groups whose values are all NULL get a
-    NULL median.
+    NULL median. Internal columns start with ``_mr_``; partial names must not.
     """
     ks = [_q(c) for c in keys]
     k = ", ".join(ks)
     v = _q(value)
     parts = ", ".join(f"{agg} AS {_q(name)}" for name, agg in partials)
     counted = (
-        f"SELECT {k}, {v} AS _v, count({v}) AS _n, {parts} FROM {source} GROUP BY {k}, {v}"
+        f"SELECT {k}, {v} AS _mr_v, count({v}) AS _mr_n, {parts} FROM {source} GROUP BY {k}, {v}"
     )
     running = (
         f"SELECT *, "
-        f"sum(_n) OVER (PARTITION BY {k} ORDER BY _v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _upto, "
-        f"sum(_n) OVER (PARTITION BY {k}) AS _total FROM ({counted}) AS _counted"
+        f"sum(_mr_n) OVER (PARTITION BY {k} ORDER BY _mr_v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _mr_upto, "
+        f"sum(_mr_n) OVER (PARTITION BY {k}) AS _mr_total FROM ({counted}) AS _mr_counted"
     )
-    lo = "(_upto - _n + 1 <= (_total + 1) div 2 AND (_total + 1) div 2 <= _upto)"
-    hi = "(_upto - _n + 1 <= _total div 2 + 1 AND _total div 2 + 1 <= _upto)"
+    lo = "(_mr_upto - _mr_n + 1 <= (_mr_total + 1) div 2 AND (_mr_total + 1) div 2 <= _mr_upto)"
+    hi = "(_mr_upto - _mr_n + 1 <= _mr_total div 2 + 1 AND _mr_total div 2 + 1 <= _mr_upto)"
     totals = ", ".join(f"sum({_q(name)}) AS {_q(name)}" for name, _ in partials)
     return (
         f"SELECT {k}, {totals}, "
-        f"(max(CASE WHEN {lo} THEN _v END) + max(CASE WHEN {hi} THEN _v END)) / 2 AS {_q(alias)} "
-        f"FROM ({running}) AS _running GROUP BY {k}"
+        f"(max(CASE WHEN {lo} THEN _mr_v END) + max(CASE WHEN {hi} THEN _mr_v END)) / 2 AS {_q(alias)} "
+        f"FROM ({running}) AS _mr_running GROUP BY {k}"
     )
 
 

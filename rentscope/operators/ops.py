@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.functions.medians import exact_median, median_rollup_sql
+from rentscope.functions.medians import median_rollup_sql
 from rentscope.functions.rounding import (
     exact_ratio_sql,
     mean_half_away_sql,
@@ -115,16 +115,6 @@ def listing_metrics(
     )
 
 
-def _attach(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join on ``keys`` where NULL matches NULL (a NULL name is a group)."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
-
-
 def ops_summary(
     listing: DataFrame,
     neighbourhood: DataFrame,
@@ -201,19 +191,16 @@ def ops_summary(
 
 def room_type_summary(listing: DataFrame, neighbourhood: DataFrame) -> DataFrame:
     """Per neighbourhood name and room type: listings, mean and exact median price."""
-    base = warehouse_listings(listing, neighbourhood)
-    keys = ["neighbourhood", "room_type"]
-    rolled = base.groupBy(*keys).agg(
-        F.expr("count(1) AS num_listings"),
-        F.expr("sum(listing_price) AS _total"),
-        F.expr("count(listing_price) AS _n"),
-    )
-    medians = exact_median(base, keys, "listing_price", "_median")
-    return _attach(rolled, medians, keys).selectExpr(
-        *keys,
-        "num_listings",
-        f"{mean_half_away_sql('_total', '_n', 2, total_scale=2)} AS avg_price",
-        "CAST(_median AS DOUBLE) AS median_price",
+    partials = [("num_listings", "count(1)"), ("_total", "sum(listing_price)"), ("_n", "count(listing_price)")]
+    rolled = median_rollup_sql("{base}", ["neighbourhood", "room_type"], "listing_price", partials, "_median")
+    return listing.sparkSession.sql(
+        f"""
+        SELECT neighbourhood, room_type, num_listings,
+            {mean_half_away_sql('_total', '_n', 2, total_scale=2)} AS avg_price,
+            CAST(_median AS DOUBLE) AS median_price
+        FROM ({rolled}) AS rolled
+        """,
+        base=warehouse_listings(listing, neighbourhood),
     )
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.functions import exact_median, pseudonym
+from rentscope.functions import pseudonym
+from rentscope.functions.medians import median_rollup_sql
 from rentscope.functions.rounding import round_half_even_sql
 from rentscope.schemas import SNAPSHOT_SUMMARY_COLUMNS
 
@@ -51,8 +52,9 @@ def snapshot_input_check(spark: SparkSession, listings: DataFrame) -> DataFrame:
 def neighbourhood_stats(listings: DataFrame) -> DataFrame:
     """Eight summary measures per neighbourhood text, before segment labels.
 
-    A single map-side combined aggregate computes the counts and means; the exact
-    median comes from a separate ranked pass over distinct prices per group.
+    Rows are reduced once per neighbourhood and distinct price; the running count over
+    those rows gives the exact median and their partial sums give the means, so the
+    counts, means and median come from one pass (see :func:`median_rollup_sql`).
     """
     require_snapshot_columns(listings)
     rows = listings.where("neighbourhood IS NOT NULL").selectExpr(
@@ -63,25 +65,38 @@ def neighbourhood_stats(listings: DataFrame) -> DataFrame:
         "availability_365",
         "number_of_reviews",
     )
-    measures = rows.groupBy("neighbourhood").agg(
-        F.expr("count(listing_id) AS num_listings"),
-        F.expr("avg(price) AS avg_price"),
-        F.expr("avg(minimum_nights) AS avg_minimum_nights"),
-        F.expr("avg(availability_365) AS availability_365_avg"),
-        F.expr("CAST(coalesce(sum(number_of_reviews), 0) AS BIGINT) AS total_reviews"),
-    )
-    medians = exact_median(rows, ["neighbourhood"], "price", "median_price")
+    partials = [
+        ("num_listings", "count(listing_id)"),
+        ("_price_total", "sum(price)"),
+        ("_price_n", "count(price)"),
+        ("_nights_total", "sum(CAST(minimum_nights AS DOUBLE))"),
+        ("_nights_n", "count(minimum_nights)"),
+        ("_days_total", "sum(CAST(availability_365 AS DOUBLE))"),
+        ("_days_n", "count(availability_365)"),
+        ("_reviews", "sum(number_of_reviews)"),
+    ]
+    rolled = median_rollup_sql("{rows}", ["neighbourhood"], "price", partials, "_median")
     ratio = "try_divide(CAST(total_reviews AS DOUBLE), CAST(num_listings AS DOUBLE))"
-    return measures.join(medians, "neighbourhood", "left").selectExpr(
-        "neighbourhood",
-        "num_listings",
-        f"{round_half_even_sql('avg_price')} AS avg_price",
-        f"{round_half_even_sql('CAST(median_price AS DOUBLE)')} AS median_price",
-        f"{round_half_even_sql('avg_minimum_nights')} AS avg_minimum_nights",
-        f"{round_half_even_sql('availability_365_avg')} AS availability_365_avg",
-        "total_reviews",
-        f"{round_half_even_sql(ratio)} AS reviews_per_listing",
-    )
+    statement = f"""
+        WITH stats AS (
+            SELECT neighbourhood, num_listings,
+                try_divide(_price_total, _price_n) AS avg_price,
+                CAST(_median AS DOUBLE) AS median_price,
+                try_divide(_nights_total, _nights_n) AS avg_minimum_nights,
+                try_divide(_days_total, _days_n) AS availability_365_avg,
+                CAST(coalesce(_reviews, 0) AS BIGINT) AS total_reviews
+            FROM ({rolled}) AS rolled
+        )
+        SELECT neighbourhood, num_listings,
+            {round_half_even_sql('avg_price')} AS avg_price,
+            {round_half_even_sql('median_price')} AS median_price,
+            {round_half_even_sql('avg_minimum_nights')} AS avg_minimum_nights,
+            {round_half_even_sql('availability_365_avg')} AS availability_365_avg,
+            total_reviews,
+            {round_half_even_sql(ratio)} AS reviews_per_listing
+        FROM stats
+    """
+    return listings.sparkSession.sql(statement, rows=rows)
 
 
 def attach_segments(stats: DataFrame, segments: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentscope.functions import exact_median, exact_ratio, mean_half_away, pseudonym, round_half_away, round_half_even
+from rentscope.functions.medians import median_rollup_sql
 from rentscope.functions.rounding import exact_ratio_sql
 
 
@@ -73,3 +74,27 @@ def test_exact_median_equals_brute_force(spark):
         if values:
             want[g] = statistics.median(values)
     assert got == pytest.approx(want)
+
+
+def test_median_rollup_equals_brute_force(spark):
+    rng = random.Random(23)
+    rows = []
+    for g in ["a", "b", None]:
+        for _ in range(rng.randint(1, 30)):
+            rows.append((g, rng.choice([None, Decimal(rng.randint(0, 900)) / 100]), rng.choice([None, rng.randint(1, 9)])))
+    rows += [("hot", Decimal(v % 37), v % 5) for v in range(2000)]
+    rows += [("nulls", None, 3), ("nulls", None, None)]
+    df = spark.createDataFrame(rows, "g string, v decimal(12,2), w int").repartition(6)
+    partials = [("rows", "count(1)"), ("w_total", "sum(w)"), ("w_n", "count(w)"), ("v_total", "sum(v)")]
+    statement = median_rollup_sql("{src}", ["g"], "v", partials, "median")
+    got = {r.g: r.asDict() for r in spark.sql(statement, src=df).collect()}
+    assert set(got) == {r[0] for r in rows}
+    for g, out in got.items():
+        group = [r for r in rows if r[0] == g]
+        values = [v for _, v, _ in group if v is not None]
+        weights = [w for _, _, w in group if w is not None]
+        assert out["rows"] == len(group)
+        assert out["w_n"] == len(weights)
+        assert out["w_total"] == (sum(weights) if weights else None)
+        assert out["v_total"] == (sum(values) if values else None)
+        assert out["median"] == (statistics.median(values) if values else None)
