@@ -81,7 +81,8 @@ def write_summary(spark: SparkSession, summary: DataFrame, store: Store, table:
 
 
 def read_stored(spark: SparkSession, name: str) -> DataFrame:
-    return ops.largest_first(spark.table(name))
+    """A stored summary, largest first; one row per name, so sorted in one partition."""
+    return ops.largest_first_small(spark.table(name))
 
 
 def ops_summary_stored(spark: SparkSession, folder: str) -> DataFrame:
