@@ -157,26 +157,36 @@ def segments_lookup_check(listings: DataFrame, segments: DataFrame) -> DataFrame
 
     ``duplicate``: a segments name with several rows; ``unmatched``: a segments name
     no listing uses; ``missing``: a listing neighbourhood without a segments row.
-    Names compare exactly.
+    Names compare exactly. Rows of both tables are tagged and counted per name in one
+    map-side combined aggregate, and each name's issues follow from its two counts.
     """
-    seg = (
-        segments.where(F.col("neighbourhood").isNotNull())
-        .groupBy("neighbourhood")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    tagged = (
+        segments.select("neighbourhood", F.lit(1).alias("_seg"), F.lit(0).alias("_used"))
+        .unionByName(listings.select("neighbourhood", F.lit(0).alias("_seg"), F.lit(1).alias("_used")))
+        .where(F.col("neighbourhood").isNotNull())
     )
-    used = (
-        listings.where(F.col("neighbourhood").isNotNull())
-        .groupBy("neighbourhood")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    counted = tagged.groupBy("neighbourhood").agg(
+        F.sum("_seg").alias("seg_rows"), F.sum("_used").alias("used_rows")
     )
-    duplicate = seg.where(F.col("rows") > 1).select("neighbourhood", F.lit("duplicate").alias("issue"), "rows")
-    unmatched = seg.join(used.select("neighbourhood"), "neighbourhood", "left_anti").select(
-        "neighbourhood", F.lit("unmatched").alias("issue"), "rows"
+    issues = F.array(
+        F.struct(
+            F.lit("duplicate").alias("issue"),
+            F.when(F.col("seg_rows") > 1, F.col("seg_rows")).alias("rows"),
+        ),
+        F.struct(
+            F.lit("unmatched").alias("issue"),
+            F.when((F.col("seg_rows") > 0) & (F.col("used_rows") == 0), F.col("seg_rows")).alias("rows"),
+        ),
+        F.struct(
+            F.lit("missing").alias("issue"),
+            F.when((F.col("used_rows") > 0) & (F.col("seg_rows") == 0), F.col("used_rows")).alias("rows"),
+        ),
     )
-    missing = used.join(seg.select("neighbourhood"), "neighbourhood", "left_anti").select(
-        "neighbourhood", F.lit("missing").alias("issue"), "rows"
+    return (
+        counted.select("neighbourhood", F.inline(issues))
+        .where(F.col("rows").isNotNull())
+        .select("neighbourhood", "issue", F.col("rows").cast("bigint").alias("rows"))
     )
-    return duplicate.unionByName(unmatched).unionByName(missing)
 
 
 def _name_key(col):
