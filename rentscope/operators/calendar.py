@@ -179,7 +179,9 @@ def merge_calendar_into(spark: SparkSession, updates: DataFrame, path: str) -> D
 
     Only months that receive rows are read and rewritten; the merged months are
     staged to the shared checkpoint folder first, because a partition cannot be
-    overwritten while it is being read.
+    overwritten while it is being read. Rows are range-partitioned by month and
+    listing before the write, so a month is spread over many tasks while each task
+    writes files of few months, sorted by listing for tight parquet statistics.
     """
     month = F.date_format("date", "yyyy-MM").alias("month")
     fresh = dedupe_listing_days(updates).select("listing_id", "date", "available", "price", month)
@@ -197,7 +199,8 @@ def merge_calendar_into(spark: SparkSession, updates: DataFrame, path: str) -> D
         kept = old.join(fresh.select("listing_id", "date"), ["listing_id", "date"], "left_anti")
         merged = kept.unionByName(fresh.select(*kept.columns)).checkpoint()
     (
-        merged.repartition("month")
+        merged.repartitionByRange("month", "listing_id")
+        .sortWithinPartitions("month", "listing_id", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
