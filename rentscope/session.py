@@ -24,6 +24,9 @@ def build_session(
 
     Adaptive execution re-plans joins from runtime sizes, merges small shuffle
     partitions and splits skewed ones (one listing can hold a tenth of all reviews).
+    Streaming state lives in RocksDB: the review streams keep every distinct review id
+    (copies may arrive arbitrarily late, so no watermark may expire them), and RocksDB
+    holds such state on local disk per state partition rather than in executor heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +37,10 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
