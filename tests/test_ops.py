@@ -1,8 +1,10 @@
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentscope.operators import calendar, ops, quality
+from rentscope.sources import read_tables
 from tests.compare import assert_rows_equal
 from tests.fixtures import CALENDAR_EDGE, LISTING_EDGE, NEIGHBOURHOOD_EDGE, OPS_EDGE, REVIEW_EDGE, frame
 
@@ -110,3 +112,17 @@ def test_approx_median_is_an_occurring_value_within_rank_error(spark):
     n = len(values)
     ranks = [i + 1 for i, v in enumerate(values) if v == out.approx_median_price]
     assert ranks and min(abs(r - (n + 1) / 2) for r in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ops_summary_survives_repartitioning(spark, data_dir, folder):
+    t = read_tables(spark, f"{data_dir}/{folder}", ["listing", "neighbourhood", "calendar_day", "review"])
+    base = ops.ops_summary(t["listing"], t["neighbourhood"], t["calendar_day"], t["review"], with_calendar_price=True)
+    shuffled = ops.ops_summary(
+        t["listing"].repartition(7),
+        t["neighbourhood"].repartition(3),
+        t["calendar_day"].repartition(5, "date"),
+        t["review"].repartition(9, "date"),
+        with_calendar_price=True,
+    )
+    assert_rows_equal(shuffled.collect(), base.collect(), ordered=True)
