@@ -16,6 +16,8 @@ per-listing decimals rounded the same way.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,52 @@ def warehouse_listings(listing: DataFrame, neighbourhood: DataFrame) -> DataFram
     return listing.join(names, "neighbourhood_id", "inner")
 
 
+@dataclass
+class _Measured:
+    """SQL of the per-listing measures (named ``measured``) and the frames it reads."""
+
+    ctes: str
+    frames: dict[str, DataFrame]
+    has_calendar: bool
+    has_reviews: bool
+
+
+def _measured(
+    listing: DataFrame,
+    neighbourhood: DataFrame,
+    calendar: DataFrame | None,
+    review: DataFrame | None,
+    anchor: Column | None,
+    counters: DataFrame | None,
+    reviews_per_listing: DataFrame | None,
+) -> _Measured:
+    frames = {"listing": listing, "neighbourhood": neighbourhood}
+    cols = ["m.listing_id", "m.neighbourhood", "m.listing_price", "m.minimum_nights", "m.room_type"]
+    joins = []
+    has_calendar = calendar is not None or counters is not None
+    has_reviews = review is not None or reviews_per_listing is not None
+    if has_calendar:
+        frames["counters"] = counters if counters is not None else listing_calendar_counters(calendar, anchor)
+        joins.append("LEFT JOIN {counters} c ON c.listing_id = m.listing_id")
+        cols += [
+            f"coalesce({exact_ratio_sql('c.available_window', 'c.rows_window')}, 0) AS rate_30",
+            f"coalesce({exact_ratio_sql('c.available_all', 'c.rows_all')}, 0) AS rate_365",
+            f"{window_price_sql('c.price_cents_window', 'c.priced_window')} AS price_30",
+        ]
+    if has_reviews:
+        frames["reviews"] = reviews_per_listing if reviews_per_listing is not None else review_counts(review)
+        joins.append("LEFT JOIN {reviews} rv ON rv.listing_id = m.listing_id")
+        cols.append("CAST(coalesce(rv.total_reviews, 0) AS BIGINT) AS total_reviews")
+    ctes = f"""
+        named AS (
+            SELECT l.listing_id, n.name AS neighbourhood, l.listing_price, l.minimum_nights, l.room_type
+            FROM {{listing}} l JOIN {{neighbourhood}} n ON l.neighbourhood_id = n.neighbourhood_id
+        ),
+        measured AS (SELECT {", ".join(cols)} FROM named m {" ".join(joins)})
+    """
+    return _Measured(ctes, frames, has_calendar, has_reviews)
+
+
 def listing_measures(
     listing: DataFrame,
     neighbourhood: DataFrame,
@@ -74,44 +122,29 @@ def listing_measures(
     (decimal, NULL without priced window rows). With ``review``: total_reviews (0 when
     none). Incremental jobs pass the per-listing ``counters`` (as made by
     :func:`listing_calendar_counters`) and ``reviews_per_listing`` (listing_id,
-    total_reviews) they maintain instead of the raw facts.
+    total_reviews) they maintain instead of the raw facts. The per-listing fact tables
+    arrive hash-partitioned by listing id, so the joins shuffle only the listing side.
     """
-    out = warehouse_listings(listing, neighbourhood).select(
-        "listing_id", "neighbourhood", "listing_price", "minimum_nights", "room_type"
-    )
-    cols = ["listing_id", "neighbourhood", "listing_price", "minimum_nights", "room_type"]
-    if calendar is not None or counters is not None:
-        if counters is None:
-            counters = listing_calendar_counters(calendar, anchor)
-        out = out.join(counters, "listing_id", "left").selectExpr(
-            *cols,
-            f"coalesce({exact_ratio_sql('available_window', 'rows_window')}, 0) AS rate_30",
-            f"coalesce({exact_ratio_sql('available_all', 'rows_all')}, 0) AS rate_365",
-            f"{window_price_sql('price_cents_window', 'priced_window')} AS price_30",
-        )
-        cols = cols + ["rate_30", "rate_365", "price_30"]
-    if review is not None or reviews_per_listing is not None:
-        counts = reviews_per_listing if reviews_per_listing is not None else review_counts(review)
-        out = out.join(counts, "listing_id", "left").selectExpr(
-            *cols, "CAST(coalesce(total_reviews, 0) AS BIGINT) AS total_reviews"
-        )
-    return out
+    m = _measured(listing, neighbourhood, calendar, review, anchor, counters, reviews_per_listing)
+    return listing.sparkSession.sql(f"WITH {m.ctes} SELECT * FROM measured", **m.frames)
 
 
 def listing_metrics(
     listing: DataFrame, neighbourhood: DataFrame, calendar: DataFrame, review: DataFrame
 ) -> DataFrame:
     """The per-listing table under the operational summary, with double measures."""
-    m = listing_measures(listing, neighbourhood, calendar, review)
-    return m.selectExpr(
-        "listing_id",
-        "neighbourhood",
-        "listing_price",
-        "minimum_nights",
-        "CAST(rate_30 AS DOUBLE) AS availability_30_rate",
-        "CAST(rate_365 AS DOUBLE) AS availability_365_rate",
-        "CAST(price_30 AS DOUBLE) AS avg_calendar_price_30",
-        "total_reviews",
+    m = _measured(listing, neighbourhood, calendar, review, None, None, None)
+    return listing.sparkSession.sql(
+        f"""
+        WITH {m.ctes}
+        SELECT listing_id, neighbourhood, listing_price, minimum_nights,
+            CAST(rate_30 AS DOUBLE) AS availability_30_rate,
+            CAST(rate_365 AS DOUBLE) AS availability_365_rate,
+            CAST(price_30 AS DOUBLE) AS avg_calendar_price_30,
+            total_reviews
+        FROM measured
+        """,
+        **m.frames,
     )
 
 
@@ -136,9 +169,7 @@ def ops_summary(
     the median come from one reduction per neighbourhood and price (see
     :func:`median_rollup_sql`), so no second branch is joined back.
     """
-    frames = {"listing": listing, "neighbourhood": neighbourhood}
-    measures = ["m.listing_id", "m.neighbourhood", "m.listing_price", "m.minimum_nights"]
-    joins = []
+    m = _measured(listing, neighbourhood, calendar, review, None, counters, reviews_per_listing)
     partials = [
         ("num_listings", "count(listing_id)"),
         ("_price_total", "sum(listing_price)"),
@@ -153,24 +184,18 @@ def ops_summary(
         "CAST(_median AS DOUBLE) AS median_price",
         f"{mean_half_away_sql('_nights_total', '_nights_n', 2)} AS avg_minimum_nights",
     ]
-    if review is not None or reviews_per_listing is not None:
-        frames["reviews"] = reviews_per_listing if reviews_per_listing is not None else review_counts(review)
-        joins.append("LEFT JOIN {reviews} rv ON rv.listing_id = m.listing_id")
-        measures.append("CAST(coalesce(rv.total_reviews, 0) AS BIGINT) AS total_reviews")
+    if m.has_reviews:
         partials.append(("total_reviews", "sum(total_reviews)"))
         cols += [
             "CAST(coalesce(total_reviews, 0) AS BIGINT) AS total_reviews",
             f"{mean_half_away_sql('coalesce(total_reviews, 0)', 'num_listings', 2)} AS reviews_per_listing",
         ]
-    if calendar is not None or counters is not None:
-        frames["counters"] = counters if counters is not None else listing_calendar_counters(calendar)
-        joins.append("LEFT JOIN {counters} c ON c.listing_id = m.listing_id")
-        measures += [
-            f"coalesce({exact_ratio_sql('c.available_window', 'c.rows_window')}, 0) AS rate_30",
-            f"coalesce({exact_ratio_sql('c.available_all', 'c.rows_all')}, 0) AS rate_365",
-            f"coalesce({window_price_sql('c.price_cents_window', 'c.priced_window')}, 0) AS price_30",
+    if m.has_calendar:
+        partials += [
+            ("_rate_30", "sum(rate_30)"),
+            ("_rate_365", "sum(rate_365)"),
+            ("_price_30", "sum(coalesce(price_30, 0))"),
         ]
-        partials += [("_rate_30", "sum(rate_30)"), ("_rate_365", "sum(rate_365)"), ("_price_30", "sum(price_30)")]
         cols += [
             f"{round_half_away_sql('_rate_30 / num_listings', 4)} AS availability_30_rate",
             f"{round_half_away_sql('_rate_365 / num_listings', 4)} AS availability_365_rate",
@@ -178,15 +203,11 @@ def ops_summary(
         if with_calendar_price:
             cols.append(f"{round_half_away_sql('_price_30 / num_listings', 2)} AS avg_calendar_price_30")
     statement = f"""
-        WITH named AS (
-            SELECT l.listing_id, n.name AS neighbourhood, l.listing_price, l.minimum_nights
-            FROM {{listing}} l JOIN {{neighbourhood}} n ON l.neighbourhood_id = n.neighbourhood_id
-        ),
-        measured AS (SELECT {", ".join(measures)} FROM named m {" ".join(joins)}),
+        WITH {m.ctes},
         rolled AS ({median_rollup_sql("measured", ["neighbourhood"], "listing_price", partials, "_median")})
         SELECT {", ".join(cols)} FROM rolled
     """
-    return largest_first_small(listing.sparkSession.sql(statement, **frames))
+    return largest_first_small(listing.sparkSession.sql(statement, **m.frames))
 
 
 def room_type_summary(listing: DataFrame, neighbourhood: DataFrame) -> DataFrame:
