@@ -13,6 +13,8 @@ cents) in the hot path; exact decimals are formed once per listing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,19 @@ TRAILING_DAYS = 30
 STALE_DAYS = 365
 
 
+def latest_date(calendar: DataFrame) -> dt.date | None:
+    """The latest calendar date, found by a one-row aggregate (None when empty)."""
+    return calendar.agg(F.max("date")).first()[0]
+
+
+def date_literal_sql(value: dt.date | None) -> str:
+    """A SQL date literal, or a typed NULL."""
+    return f"DATE'{value.isoformat()}'" if value is not None else "CAST(NULL AS DATE)"
+
+
 def anchor_date(calendar: DataFrame) -> Column:
     """The latest calendar date, as a date literal (NULL for an empty calendar)."""
-    latest = calendar.agg(F.max("date")).first()[0]
-    return F.lit(latest).cast("date")
+    return F.lit(latest_date(calendar)).cast("date")
 
 
 def calendar_anchor_date(calendar: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:

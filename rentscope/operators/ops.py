@@ -29,7 +29,8 @@ from rentscope.functions.rounding import (
 )
 from rentscope.operators.calendar import (
     TRAILING_DAYS,
-    anchor_date,
+    date_literal_sql,
+    latest_date,
     listing_calendar_counters,
     window_price_sql,
 )
@@ -241,24 +242,6 @@ def approx_median_price(
     )
 
 
-def history_anchors(calendar: DataFrame, months: int = HISTORY_MONTHS) -> tuple[Column, Column, Column]:
-    """The latest calendar date, and the earliest and latest of the ``months`` month ends.
-
-    Month ends are the last day of the latest calendar month and of the months before
-    it; :func:`month_end_back` gives the one ``k`` months back.
-    """
-    latest = anchor_date(calendar)
-    return latest, month_end_back(latest, F.lit(months - 1)), F.last_day(latest)
-
-
-def month_end_back(latest: Column, k: Column) -> Column:
-    return F.last_day(F.add_months(latest, k * F.lit(-1)))
-
-
-def _explode_months(months: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("_k")
-
-
 def ops_summary_history(
     listing: DataFrame,
     neighbourhood: DataFrame,
@@ -269,60 +252,70 @@ def ops_summary_history(
 ) -> DataFrame:
     """Backfill of the window measures as of each of the last ``months`` month ends.
 
-    Each calendar row can fall in the window of at most two month ends (its own and
-    the next), so rows are tagged with those candidates and aggregated per listing
-    and month end in one pass: no range join. Reviews are counted per listing and
-    month, then credited to every month end on or after their month.
+    Month ends are the last day of the latest calendar month and of the months before
+    it. Each calendar row can fall in the window of at most two month ends (its own and
+    the next), so rows are tagged with those candidates and aggregated per listing and
+    month end in one pass: no range join. Reviews are counted per listing and month,
+    then credited to every month end on or after their month. The latest date enters
+    the statement as a literal, so the date bounds reach both parquet scans.
     """
-    latest, first, last = history_anchors(calendar, months)
-    candidates = F.array(F.last_day("date"), F.last_day(F.add_months("date", 1)))
-    is_available = F.coalesce(F.col("available"), F.lit(False))
-    cal = (
-        calendar.where((F.col("date") >= F.date_sub(first, days)) & (F.col("date") <= last))
-        .select("listing_id", "date", "available", "price", F.explode(candidates).alias("as_of"))
-        .where(
-            (F.col("as_of") >= first)
-            & (F.col("as_of") <= last)
-            & (F.col("date") >= F.date_sub(F.col("as_of"), days))
-        )
-        .groupBy("listing_id", "as_of")
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.count_if(is_available).alias("_available"),
-            F.sum((F.col("price") * F.lit(100)).cast("bigint")).alias("_cents"),
-            F.count("price").alias("_priced"),
+    latest = date_literal_sql(latest_date(calendar))
+    first = f"last_day(add_months({latest}, {-(months - 1)}))"
+    last = f"last_day({latest})"
+    rate = f"coalesce({exact_ratio_sql('c._available', 'c._rows')}, 0)"
+    price = f"coalesce({window_price_sql('c._cents', 'c._priced')}, 0)"
+    statement = f"""
+        WITH cal AS (
+            SELECT listing_id, as_of, count(1) AS _rows,
+                count_if(coalesce(available, false)) AS _available,
+                sum(CAST(price * 100 AS BIGINT)) AS _cents, count(price) AS _priced
+            FROM (
+                SELECT listing_id, date, available, price,
+                    explode(array(last_day(date), last_day(add_months(date, 1)))) AS as_of
+                FROM {{calendar}}
+                WHERE date >= date_sub({first}, {days}) AND date <= {last}
+            ) AS tagged
+            WHERE as_of >= {first} AND as_of <= {last} AND date >= date_sub(as_of, {days})
+            GROUP BY listing_id, as_of
+        ),
+        monthly AS (
+            SELECT listing_id, greatest(last_day(date), {first}) AS _bucket, count(1) AS _n
+            FROM {{review}}
+            WHERE date <= {last}
+            GROUP BY listing_id, greatest(last_day(date), {first})
+        ),
+        rev AS (
+            SELECT listing_id, as_of, sum(_n) AS _reviews
+            FROM (
+                SELECT listing_id, _n, _bucket, last_day(add_months({latest}, -_k)) AS as_of
+                FROM monthly LATERAL VIEW explode(sequence(0, {months - 1})) ks AS _k
+            ) AS credited
+            WHERE as_of >= _bucket
+            GROUP BY listing_id, as_of
+        ),
+        base AS (
+            SELECT l.listing_id, n.name AS neighbourhood, last_day(add_months({latest}, -ks._k)) AS as_of
+            FROM {{listing}} l JOIN {{neighbourhood}} n ON l.neighbourhood_id = n.neighbourhood_id
+            LATERAL VIEW explode(sequence(0, {months - 1})) ks AS _k
+        ),
+        rolled AS (
+            SELECT b.as_of, b.neighbourhood, count(1) AS num_listings,
+                CAST(coalesce(sum(r._reviews), 0) AS BIGINT) AS total_reviews,
+                sum({rate}) AS _rate, sum({price}) AS _price
+            FROM base b
+            LEFT JOIN cal c ON c.listing_id = b.listing_id AND c.as_of = b.as_of
+            LEFT JOIN rev r ON r.listing_id = b.listing_id AND r.as_of = b.as_of
+            GROUP BY b.as_of, b.neighbourhood
         )
+        SELECT as_of, neighbourhood, num_listings, total_reviews,
+            {round_half_away_sql('_rate / num_listings', 4)} AS availability_30_rate,
+            {round_half_away_sql('_price / num_listings', 2)} AS avg_calendar_price_30
+        FROM rolled
+    """
+    history = listing.sparkSession.sql(
+        statement, calendar=calendar, review=review, listing=listing, neighbourhood=neighbourhood
     )
-    bucket = F.greatest(F.last_day("date"), first)
-    rev = (
-        review.where(F.col("date") <= last)
-        .groupBy("listing_id", bucket.alias("_bucket"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select("listing_id", "_n", "_bucket", _explode_months(months))
-        .withColumn("as_of", month_end_back(latest, F.col("_k")))
-        .where(F.col("as_of") >= F.col("_bucket"))
-        .groupBy("listing_id", "as_of")
-        .agg(F.sum("_n").alias("_reviews"))
-    )
-    base = (
-        warehouse_listings(listing, neighbourhood)
-        .select("listing_id", "neighbourhood", _explode_months(months))
-        .select("listing_id", "neighbourhood", month_end_back(latest, F.col("_k")).alias("as_of"))
-    )
-    joined = base.join(cal, ["listing_id", "as_of"], "left").join(rev, ["listing_id", "as_of"], "left")
-    rate = f"coalesce({exact_ratio_sql('_available', '_rows')}, 0)"
-    price = f"coalesce({window_price_sql('_cents', '_priced')}, 0)"
-    rolled = joined.groupBy("as_of", "neighbourhood").agg(
-        F.expr("count(1) AS num_listings"),
-        F.expr("CAST(coalesce(sum(_reviews), 0) AS BIGINT) AS total_reviews"),
-        F.expr(f"sum({rate}) AS _rate"),
-        F.expr(f"sum({price}) AS _price"),
+    # One row per month end and neighbourhood name: a small set, sorted in one partition.
+    return history.coalesce(1).sortWithinPartitions(
+        F.desc("as_of"), F.desc("num_listings"), F.asc_nulls_last("neighbourhood")
     )
-    return rolled.selectExpr(
-        "as_of",
-        "neighbourhood",
-        "num_listings",
-        "total_reviews",
-        f"{round_half_away_sql('_rate / num_listings', 4)} AS availability_30_rate",
-        f"{round_half_away_sql('_price / num_listings', 2)} AS avg_calendar_price_30",
-    ).orderBy(F.desc("as_of"), F.desc("num_listings"), F.asc_nulls_last("neighbourhood"))
