@@ -35,9 +35,11 @@ def read_table(spark: SparkSession, folder: str, name: str, all_columns: bool =
     """Read one table of ``folder`` with its declared schema when known.
 
     A declared schema is handed to the reader, so the scan starts without a footer
-    inference job and reads the declared columns by name (Spark widens compatible
-    file types such as int to bigint). ``all_columns`` instead infers the file schema
-    and keeps undeclared columns after the declared ones, cast by name; the
+    inference job and reads the declared columns by name. Files must hold the declared
+    types or ones Spark widens to them (int to bigint or double, float to double, a
+    decimal of lower precision); other types fail when the scan runs. ``all_columns``
+    instead infers the file schema, casts the declared columns by name (so any
+    castable type is accepted) and keeps undeclared columns after them; the
     personal-data screen uses it to see every column a file carries.
     """
     path = table_path(folder, name)
