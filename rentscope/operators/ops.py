@@ -5,8 +5,11 @@ first (one fused aggregate for both calendar windows, one count for reviews). Th
 per-listing tables come out hash-partitioned by listing id, so joining them to the
 listing dimension shuffles only the listing side. Listings attach their
 neighbourhood name through the fixed-size neighbourhood lookup, which Spark
-broadcasts under its size threshold; the roll-up to names then moves one partial row
-per name and task.
+broadcasts under its size threshold. The roll-up reduces listings to one row per
+name and distinct price (combined map-side, so a hot name spreads over tasks by
+price); one running-count window over those rows gives the exact median and their
+sums give every other measure. The joins and the roll-up are one SQL statement over
+the per-listing tables, which Spark analyzes once.
 
 Names, not ids, define groups: ids sharing a name merge and a NULL name is a group.
 Means of prices, nights and reviews per listing are rounded half away from zero from
