@@ -14,8 +14,15 @@ def review_counts(review: DataFrame) -> DataFrame:
 
 
 def review_dedup(review: DataFrame) -> DataFrame:
-    """One row per review id; copies are identical, so any copy serves."""
-    return review.dropDuplicates(["review_id"])
+    """One row per review id; copies are identical, so any copy serves.
+
+    Because a re-delivered review repeats its whole row, removing repeated rows leaves
+    one row per id. That is a hash aggregate on the row, combined map-side before the
+    shuffle; keeping the first copy per id instead would make Spark sort the whole
+    table on both sides of the shuffle, since text columns cannot sit in a hash
+    aggregate's buffer.
+    """
+    return review.distinct()
 
 
 def monthly_reviews(review: DataFrame, listing: DataFrame, neighbourhood: DataFrame) -> DataFrame:
