@@ -18,6 +18,7 @@ of listings (times 31 days), not with the calendar's history.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,9 @@ from rentscope.operators.calendar import TRAILING_DAYS
 from rentscope.operators.ops import ops_summary
 from rentscope.streaming.common import read_result, run_until_caught_up
 
+# Folder of one version of a state or summary table: <table>/version=<batch id>/.
+VERSION_DIR = re.compile(r"/version=(\d+)/")
+
 TOTALS = T.StructType(
     [
         T.StructField("listing_id", T.LongType()),
@@ -83,17 +87,33 @@ def deliveries(calendar: DataFrame, reviews: DataFrame) -> DataFrame:
     return cal.unionByName(rev)
 
 
+def _versions(df: DataFrame) -> list[int]:
+    """Version numbers of a version-partitioned table, from its file listing.
+
+    Reading the listing instead of aggregating the partition column keeps the cost of
+    finding a version independent of how many rows the older versions hold.
+    """
+    found = {int(m.group(1)) for m in (VERSION_DIR.search(f) for f in df.inputFiles()) if m}
+    return sorted(found)
+
+
+def _version(spark: SparkSession, path: str, schema: T.StructType, version: int | None) -> DataFrame:
+    table = read_result(spark, path, schema)
+    if version is None:
+        return table.where(F.lit(False)).drop("version")
+    return table.where(F.col("version") == version).drop("version")
+
+
 def _before(spark: SparkSession, path: str, schema: T.StructType, version: int) -> DataFrame:
     """The newest version of a state table older than ``version``."""
-    older = read_result(spark, path, schema).where(F.col("version") < version)
-    latest = older.agg(F.max("version")).scalar()
-    return older.where(F.col("version") == latest).drop("version")
+    older = [v for v in _versions(read_result(spark, path, schema)) if v < version]
+    return _version(spark, path, schema, older[-1] if older else None)
 
 
 def latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The newest version of a table written by :func:`summary_updater`."""
-    versions = read_result(spark, path, schema)
-    return versions.where(F.col("version") == versions.agg(F.max("version")).scalar()).drop("version")
+    versions = _versions(read_result(spark, path, schema))
+    return _version(spark, path, schema, versions[-1] if versions else None)
 
 
 def summary_updater(
