@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentscope.operators.calendar import TRAILING_DAYS
-from rentscope.operators.ops import ops_summary
+from rentscope.operators.ops import largest_first_small, ops_summary
 from rentscope.streaming.common import read_result, run_until_caught_up
 
 # Folder of one version of a state or summary table: <table>/version=<batch id>/.
@@ -195,4 +195,4 @@ def ops_summary_continuous(
     """Run the summary stream until it has caught up; return the published summary."""
     writer = deliveries(calendar, reviews).writeStream.foreachBatch(summary_updater(spark, lookups, state, target))
     run_until_caught_up(writer, checkpoint)
-    return latest(spark, target, SUMMARY).orderBy(F.desc("num_listings"), F.asc_nulls_last("neighbourhood"))
+    return largest_first_small(latest(spark, target, SUMMARY))
