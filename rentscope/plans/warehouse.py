@@ -8,6 +8,7 @@ from rentscope.operators import calendar as cal
 from rentscope.operators import ops, profiling, quality, reviews, serving
 from rentscope.session import workspace
 from rentscope.sources import read_table, read_tables
+from rentscope.sources.tables import table_path
 
 WAREHOUSE = ("listing", "neighbourhood", "calendar_day", "review")
 
@@ -130,4 +131,7 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.table_profile(read_tables(spark, folder, ["neighbourhood", "listing", "calendar_day", "review"]))
+    """Columns as the files store them (names, order, types), so the tables are read
+    with their file schema rather than the declared one."""
+    names = ["neighbourhood", "listing", "calendar_day", "review"]
+    return profiling.table_profile({name: spark.read.parquet(table_path(folder, name)) for name in names})

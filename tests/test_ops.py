@@ -126,3 +126,29 @@ def test_ops_summary_survives_repartitioning(spark, data_dir, folder):
         with_calendar_price=True,
     )
     assert_rows_equal(shuffled.collect(), base.collect(), ordered=True)
+
+
+def test_table_profile_reports_columns_as_stored(spark, tmp_path):
+    from rentscope.plans import warehouse
+
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame([(1, "A")], "neighbourhood_id int, name string").write.parquet(f"{folder}/neighbourhood.parquet")
+    spark.createDataFrame([("t", 7, 1)], "title string, listing_id int, neighbourhood_id int").write.parquet(
+        f"{folder}/listing.parquet"
+    )
+    spark.createDataFrame([], "listing_id bigint, date date").write.parquet(f"{folder}/calendar_day.parquet")
+    spark.createDataFrame([(1, 7), (2, 7)], "review_id bigint, listing_id bigint").write.parquet(
+        f"{folder}/review.parquet"
+    )
+    got = [tuple(r) for r in warehouse.table_profile(spark, folder).collect()]
+    assert got == [
+        ("calendar_day", "listing_id", 1, "bigint", 0),
+        ("calendar_day", "date", 2, "date", 0),
+        ("listing", "title", 1, "string", 1),
+        ("listing", "listing_id", 2, "int", 1),
+        ("listing", "neighbourhood_id", 3, "int", 1),
+        ("neighbourhood", "neighbourhood_id", 1, "int", 1),
+        ("neighbourhood", "name", 2, "string", 1),
+        ("review", "review_id", 1, "bigint", 2),
+        ("review", "listing_id", 2, "bigint", 2),
+    ]
