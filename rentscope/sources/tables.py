@@ -31,27 +31,36 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, all_columns: bool = False) -> DataFrame:
+# Flat snapshot exports. They are read with their file schema and cast by name, so the
+# snapshot job's input checks see a column a file lacks; a declared read schema would
+# stand in an all-NULL column for it.
+EXPORTS = frozenset({"listings", "segments"})
+
+
+def read_table(spark: SparkSession, folder: str, name: str, all_columns: bool | None = None) -> DataFrame:
     """Read one table of ``folder`` with its declared schema when known.
 
     A declared schema is handed to the reader, so the scan starts without a footer
     inference job and reads the declared columns by name. Files must hold the declared
     types or ones Spark widens to them (int to bigint or double, float to double, a
     decimal of lower precision); other types fail when the scan runs. ``all_columns``
-    instead infers the file schema, casts the declared columns by name (so any
-    castable type is accepted) and keeps undeclared columns after them; the
-    personal-data screen uses it to see every column a file carries.
+    instead infers the file schema, casts the declared columns that are present by
+    name (so any castable type is accepted, and absent ones stay absent) and keeps
+    undeclared columns after them. It is the default for the flat exports in
+    :data:`EXPORTS`; the personal-data screen asks for it to see every column.
     """
     path = table_path(folder, name)
     schema = schemas.TABLES.get(name)
     if schema is None:
         return spark.read.parquet(path)
+    if all_columns is None:
+        all_columns = name in EXPORTS
     if all_columns:
         return conform(spark.read.parquet(path), schema)
     return spark.read.schema(schema).parquet(path)
 
 
 def read_tables(
-    spark: SparkSession, folder: str, names: Iterable[str], all_columns: bool = False
+    spark: SparkSession, folder: str, names: Iterable[str], all_columns: bool | None = None
 ) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name, all_columns) for name in names}

@@ -124,3 +124,19 @@ def test_segments_lookup_problems(spark):
         ("Part", "duplicate", 2),
         ("Unused", "unmatched", 1),
     ]
+
+
+def test_input_check_sees_columns_a_file_lacks(spark, tmp_path):
+    from rentscope.plans import snapshot as snapshot_plans
+
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(
+        [(1, "A", 120, 3)], "listing_id bigint, neighbourhood string, availability_365 int, number_of_reviews bigint"
+    ).write.parquet(f"{folder}/listings.parquet")
+    spark.createDataFrame([("A", "mixed", "low")], "neighbourhood string, tourism_segment string, priority_level string").write.parquet(
+        f"{folder}/segments.parquet"
+    )
+    check = snapshot_plans.snapshot_input_check(spark, folder).collect()
+    assert [r.column_name for r in check if not r.present] == ["price", "minimum_nights"]
+    with pytest.raises(ValueError, match="price, minimum_nights"):
+        snapshot_plans.snapshot_summary(spark, folder)
