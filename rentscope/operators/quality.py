@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.functions import PII_COLUMNS, pii_columns
+from rentscope.functions import PII_COLUMNS, pii_columns, pseudonym
 from rentscope.schemas import OPS_SUMMARY_COLUMNS, SNAPSHOT_SUMMARY_COLUMNS
 
 # Output rules of the snapshot summary, in the order they are applied.
@@ -180,3 +180,29 @@ def orphan_rows_report(
     listing: DataFrame, neighbourhood: DataFrame, calendar: DataFrame, review: DataFrame
 ) -> DataFrame:
     return count_orphans(orphan_rows(listing, neighbourhood, calendar, review))
+
+
+def host_listing_reconciliation(host: DataFrame, listing: DataFrame, salt: str, key_length: int = 12) -> DataFrame:
+    """Per host: the listing count the source reports against listings in the warehouse.
+
+    Every host id found in either table gets one row, keyed by its salted pseudonym:
+    reported_listings is the host table's count (NULL when the host has no row or no
+    count), warehouse_listings the listings that name the host (0 when none), and
+    difference the second minus the first (NULL when nothing is reported). Listings are
+    counted per host map-side before the join, so a host holding a large share of
+    listings reaches the join as one row per task.
+    """
+    counted = (
+        listing.where(F.col("host_id").isNotNull())
+        .groupBy("host_id")
+        .agg(F.count(F.lit(1)).alias("warehouse_listings"))
+    )
+    reported = host.select("host_id", F.col("host_listings_count").alias("reported_listings"))
+    joined = reported.join(counted, "host_id", "full_outer")
+    warehouse = F.coalesce(F.col("warehouse_listings"), F.lit(0)).cast("bigint")
+    return joined.select(
+        pseudonym(F.col("host_id"), salt, key_length).alias("host_key"),
+        "reported_listings",
+        warehouse.alias("warehouse_listings"),
+        (warehouse - F.col("reported_listings")).cast("bigint").alias("difference"),
+    )

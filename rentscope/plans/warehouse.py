@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentscope.operators import calendar as cal
 from rentscope.operators import ops, profiling, quality, reviews, serving
+from rentscope.plans.snapshot import pseudonym_salt
 from rentscope.session import workspace
 from rentscope.sources import read_table, read_tables
 from rentscope.sources.tables import table_path
@@ -126,6 +127,12 @@ def orphan_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.count_orphans(written)
 
 
+def host_listing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported listings per host against the warehouse's own listings, by host key."""
+    t = read_tables(spark, folder, ["host", "listing"])
+    return quality.host_listing_reconciliation(t["host"], t["listing"], pseudonym_salt(spark))
+
+
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.table_row_counts(read_tables(spark, folder, ["listing", "calendar_day", "review"]))
 

@@ -152,3 +152,27 @@ def test_table_profile_reports_columns_as_stored(spark, tmp_path):
         ("review", "review_id", 1, "bigint", 2),
         ("review", "listing_id", 2, "bigint", 2),
     ]
+
+
+def test_host_listing_reconciliation_odd_rows(spark):
+    from rentscope.functions import pseudonym
+
+    # Hosts and listings made up for the test: a host without a host row, a NULL
+    # reported count, a host without listings, a listing without a host, a hot host.
+    host = spark.createDataFrame(
+        [(1, 3), (2, None), (3, 2), (9, 0)], "host_id bigint, host_listings_count int"
+    )
+    listing = spark.createDataFrame(
+        [(i, 1) for i in range(1, 51)] + [(60, 2), (61, 4), (62, 4), (63, None)], "listing_id bigint, host_id bigint"
+    )
+    out = quality.host_listing_reconciliation(host, listing, "salt").repartition(3)
+    keys = {r.host_id: r.key for r in host.select("host_id", pseudonym(F.col("host_id"), "salt").alias("key")).collect()}
+    got = {r.host_key: (r.reported_listings, r.warehouse_listings, r.difference) for r in out.collect()}
+    four = spark.range(1).select(pseudonym(F.lit(4).cast("bigint"), "salt")).first()[0]
+    assert got == {
+        keys[1]: (3, 50, 47),
+        keys[2]: (None, 1, None),
+        keys[3]: (2, 0, -2),
+        keys[9]: (0, 0, 0),
+        four: (None, 2, None),
+    }

@@ -36,6 +36,7 @@ JOBS = {
     "card_reviews": warehouse.card_reviews,
     "card_availability": warehouse.card_availability,
     "orphan_rows_report": warehouse.orphan_rows_report,
+    "host_listing_reconciliation": warehouse.host_listing_reconciliation,
     "table_row_counts": warehouse.table_row_counts,
     "ops_summary_stored": refresh.ops_summary_stored,
     "dashboard_feed": refresh.dashboard_feed,
