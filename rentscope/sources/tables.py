@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,14 +54,45 @@ def read_table(spark: SparkSession, folder: str, name: str, all_columns: bool |
     schema = schemas.TABLES.get(name)
     if schema is None:
         return spark.read.parquet(path)
-    if all_columns is None:
-        all_columns = name in EXPORTS
-    if all_columns:
+    if _infers(name, all_columns):
         return conform(spark.read.parquet(path), schema)
     return spark.read.schema(schema).parquet(path)
 
 
+def _infers(name: str, all_columns: bool | None) -> bool:
+    if name not in schemas.TABLES:
+        return True
+    return name in EXPORTS if all_columns is None else all_columns
+
+
 def read_tables(
     spark: SparkSession, folder: str, names: Iterable[str], all_columns: bool | None = None
 ) -> dict[str, DataFrame]:
-    return {name: read_table(spark, folder, name, all_columns) for name in names}
+    """Read several tables of ``folder``; see :func:`read_table`.
+
+    Tables that need their file schema each start a small footer-inference job; when
+    several do, the tables are opened concurrently (threads that inherit the caller's
+    job group and other local properties), so those jobs overlap instead of running one
+    by one. Tables read with their declared schema start no job and are opened in turn.
+    """
+    names = list(names)
+    inferred = [n for n in names if _infers(n, all_columns)]
+    if len(inferred) < 2:
+        return {name: read_table(spark, folder, name, all_columns) for name in names}
+    frames: dict[str, DataFrame] = {}
+    errors: list[BaseException] = []
+
+    def load(name: str) -> None:
+        try:
+            frames[name] = read_table(spark, folder, name, all_columns)
+        except BaseException as err:
+            errors.append(err)
+
+    threads = [InheritableThread(target=load, args=(name,)) for name in names]
+    for thread in threads:
+        thread.start()
+    for thread in threads:
+        thread.join()
+    if errors:
+        raise errors[0]
+    return {name: frames[name] for name in names}

@@ -140,3 +140,12 @@ def test_input_check_sees_columns_a_file_lacks(spark, tmp_path):
     assert [r.column_name for r in check if not r.present] == ["price", "minimum_nights"]
     with pytest.raises(ValueError, match="price, minimum_nights"):
         snapshot_plans.snapshot_summary(spark, folder)
+
+
+def test_reading_missing_exports_raises_in_the_caller(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from rentscope.sources import read_tables
+
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_tables(spark, str(tmp_path / "absent"), ["listings", "segments"])
