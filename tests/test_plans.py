@@ -15,6 +15,9 @@ JOBS = {
     "calendar_trailing": warehouse.calendar_trailing,
     "daily_availability": warehouse.daily_availability,
     "card_listings": warehouse.card_listings,
+    "segments_lookup_check": snapshot.segments_lookup_check,
+    "review_dedup": warehouse.review_dedup,
+    "host_listing_reconciliation": warehouse.host_listing_reconciliation,
 }
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
@@ -43,6 +46,11 @@ def test_summary_reads_only_needed_columns(spark, data_dir):
     assert "comments" not in plan and "title" not in plan
 
 
+def test_review_dedup_is_hash_aggregated(spark, data_dir):
+    plan = _plan(warehouse.review_dedup(spark, f"{data_dir}/sf0.01"))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
 def test_listing_card_reads_no_facts(spark, data_dir):
     plan = _plan(warehouse.card_listings(spark, f"{data_dir}/sf0.01"))
     assert "calendar_day.parquet" not in plan and "review.parquet" not in plan
