@@ -12,12 +12,20 @@ import json
 import os
 import re
 import struct
+from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 WORD_SPLIT = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
-LATIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+#: Texts of these characters only are split below as the two pipelines would split them.
+PLAIN = re.compile(r"[\t\n -~À-ÖØ-öø-ÿ]*")
+LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+CLITICS = "'s|'t|'re|'ve|'m|'ll|'d"
+PLAIN_PARTS = {
+    "blank": re.compile(rf"{CLITICS}| ?[{LETTER}]+| ?[0-9]+| ?[^\s0-9{LETTER}]+|\s+(?!\S)|\s+"),
+    "lower": re.compile(rf"{CLITICS}|[{LETTER}]+|[0-9]|[^\s0-9{LETTER}]+"),
+}
 #: A blank between white space or the end: such texts can't be cut at single blanks.
 JOINED_BLANKS = re.compile(r"\s (?:\s|\Z)")
 
@@ -33,19 +41,38 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+class Known(dict):
+    """Ids by piece of text, computed once. Of the least used pieces only so many are kept."""
+
+    def __init__(self, compute: Callable[[str], bytes], limit: int):
+        self.compute, self.limit, self.older = compute, limit, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.compute(piece)
+        self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids."""
 
-    def __init__(self, definition: str, cached_pieces: int = 400_000):
+    def __init__(self, definition: str, known_pieces: int = 500_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.cached_pieces = cached_pieces
-        self.pieces: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
         kind = _pipeline(json.loads(definition))
         self.by_piece, self.leading_blank, self.lower = kind is not None, kind == "blank", kind == "lower"
+        self.split = PLAIN_PARTS[kind].findall if kind else None
+        blank = " " if self.leading_blank else ""
+        self.pieces = Known(lambda piece: self._piece(blank + piece), known_pieces)
+        self.parts = Known(self._part, known_pieces // 2)
+        self.merge = self.tokenizer.model.tokenize
         letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        plain = [*map(chr, range(32, 127)), *map(chr, range(0xC0, 0x100))]
+        plain = [*map(chr, (9, 10, *range(32, 127))), *map(chr, range(0xC0, 0x100))]
         self.mapped = {ord(c): letters.pre_tokenize_str(c)[0][0] for c in plain}
 
     def encode(self, text: str | None) -> bytes:
@@ -54,35 +81,19 @@ class Encoder:
         if not self.by_piece or (self.leading_blank and JOINED_BLANKS.search(text)):
             return self._whole(text)
         first, *rest = text.split(" ")
-        known = self.pieces
-        try:
-            ids = b"".join([known[piece] for piece in rest])
-        except KeyError:
-            if len(known) > self.cached_pieces:
-                known.clear()
-                self.parts.clear()
-            for piece in rest:
-                if piece not in known:
-                    known[piece] = self._piece(piece, " " if self.leading_blank else "")
-            ids = b"".join([known[piece] for piece in rest])
-        return self._piece(first, "") + ids
+        return self._piece(first) + b"".join(map(self.pieces.__getitem__, rest))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _piece(self, piece: str, blank: str) -> bytes:
-        if latin := LATIN.fullmatch(piece):
-            word, marks = latin.groups()
-            return self._part(blank + word) + (self._part(marks) if marks else b"")
-        return self._whole(blank + piece) if piece or blank else b""
+    def _piece(self, piece: str) -> bytes:
+        if PLAIN.fullmatch(piece):
+            return b"".join(map(self.parts.__getitem__, self.split(piece.lower() if self.lower else piece)))
+        return self._whole(piece)
 
     def _part(self, part: str) -> bytes:
-        part = part.lower() if self.lower else part
-        ids = self.parts.get(part)
-        if ids is None:
-            found = self.tokenizer.model.tokenize(part.translate(self.mapped))
-            ids = self.parts[part] = struct.pack(f"<{len(found)}I", *[token.id for token in found])
-        return ids
+        found = self.merge(part.translate(self.mapped))
+        return struct.pack(f"<{len(found)}I", *[token.id for token in found])
 
 
 def _pipeline(definition: dict) -> str | None:
