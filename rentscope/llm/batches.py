@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.session import shared_root
@@ -36,3 +36,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     folder = new_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def numbered(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``df`` with a gapless number from 0 within equal ``keys``; pass a stored table.
+
+    Rows are numbered in buckets, so that a frequent key is spread over many tasks.
+    """
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    plain = [c for c, kind in df.dtypes if kind != "binary"]
+    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*plain), F.lit(buckets)))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        dealt.groupBy(*keys, "_bucket").agg(F.count("*").alias("_rows"))
+        .select(*keys, "_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    )
+    own = Window.partitionBy(*keys, "_bucket").orderBy(*keys)
+    return (
+        dealt.withColumn("_row", F.row_number().over(own) - 1)
+        .join(offsets, [*keys, "_bucket"])
+        .select(*df.columns, (F.col("_before") + F.col("_row")).cast("long").alias(name))
+    )

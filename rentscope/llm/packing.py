@@ -19,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentscope.llm.batches import numbered
 from rentscope.llm.tokens import encoder
 
 Pattern = tuple[int, ...]
@@ -163,23 +164,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """``pieces`` with the sequence each goes to and its offset there.
 
     ``pieces`` has a ``length`` from 1 to ``capacity`` in each row. It is read twice, so
-    pass a stored table. Rows are numbered in buckets, so a common length is no hot key.
+    pass a stored table.
     """
     spark = pieces.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64(*[c for c in pieces.columns if c != "ids"]), F.lit(buckets)))
-    sizes = dealt.groupBy("length", "bucket").agg(F.count("*").alias("rows"))
-    before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select("length", "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rank_from"))
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = spark.sparkContext.broadcast(_places(plan_sequences(histogram, capacity)))
-    own = Window.partitionBy("length", "bucket").orderBy(F.lit(0))
-    ranked = (
-        dealt.withColumn("row", F.row_number().over(own) - 1)
-        .join(sizes, ["length", "bucket"])
-        .withColumn("rank", F.col("rank_from") + F.col("row"))
-        .select(*pieces.columns, "rank")
-    )
     fields = [*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
     kept, names = pieces.columns, [f.name for f in fields]
 
@@ -192,7 +181,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
             places = [pa.array(sequence[at] + ahead // each[at]), pa.array(offset[at] + ahead % each[at] * length)]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *places], names)
 
-    return ranked.mapInArrow(place, T.StructType(fields))
+    return numbered(pieces, ["length"], "rank").mapInArrow(place, T.StructType(fields))
 
 
 def _places(plan: list[tuple[Pattern, int]]) -> tuple[np.ndarray, ...]:

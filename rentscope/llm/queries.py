@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm import decontamination as passages
-from rentscope.llm import packing, token_files
+from rentscope.llm import languages, packing, sharding, token_files, top_scores
 from rentscope.llm.batches import new_folder, stored
 from rentscope.llm.tokens import read_tokenizer
 
@@ -48,3 +48,25 @@ def token_output(spark: SparkSession, folder: str) -> DataFrame:
         table(spark, folder, "documents"), files, read_tokenizer("byte_bpe_50k.json"), end_id=0
     )
     return token_files.read_token_files(spark, files)
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a third of them is held out of training."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = languages.train(docs.where(~held_out))
+    rows = docs.select("doc_id", "text", held_out.alias("held_out"))
+    return languages.identify(rows, model, keep_text=False)
+
+
+def exact_top_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best inner products of every vector whose id is divisible by 20."""
+    return top_scores.top_scores(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of near equal bytes, equal texts together."""
+    return sharding.shard_documents(table(spark, folder, "documents"), shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
