@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm import decontamination as passages
-from rentscope.llm import languages, packing, sharding, token_files, top_scores
+from rentscope.llm import languages, near_duplicates, packing, sharding, token_files, top_scores
 from rentscope.llm.batches import new_folder, stored
 from rentscope.llm.tokens import read_tokenizer
 
@@ -70,3 +70,8 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of every document, linked at 0.8 Jaccard similarity of two-word shingles."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), words=2, percent=80)
