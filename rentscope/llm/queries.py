@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm import decontamination as passages
-from rentscope.llm import languages, near_duplicates, packing, sharding, token_files, top_scores
+from rentscope.llm import languages, near_duplicates, packing, repeated_text, sharding, token_files, top_scores
 from rentscope.llm.batches import new_folder, stored
 from rentscope.llm.tokens import read_tokenizer
 
@@ -75,3 +75,9 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The component of every document, linked at 0.8 Jaccard similarity of two-word shingles."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), words=2, percent=80)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur again."""
+    found = repeated_text.remove_repeated_text(table(spark, folder, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
