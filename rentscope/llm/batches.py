@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentscope.session import shared_root
 
@@ -57,3 +59,27 @@ def numbered(df: DataFrame, keys: list[str], name: str) -> DataFrame:
         .join(offsets, [*keys, "_bucket"])
         .select(*df.columns, (F.col("_before") + F.col("_row")).cast("long").alias(name))
     )
+
+
+def with_packed(df: DataFrame, text: str) -> DataFrame:
+    """Compress a text column, so that texts take less room in shuffles; null stays null."""
+    names = df.columns
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            values = [
+                None if v is None else len(v).to_bytes(4, "little") + codec.compress(v, asbytes=True)
+                for v in column_bytes(batch[text])
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(values, pa.binary()) if c == text else batch[c] for c in names], names)
+
+    fields = [T.StructField(text, T.BinaryType()) if f.name == text else f for f in df.schema.fields]
+    return df.mapInArrow(pack, T.StructType(fields))
+
+
+def unpacked(value: bytes | None) -> bytes | None:
+    """The UTF-8 bytes of a text that ``with_packed`` compressed."""
+    if value is None:
+        return None
+    return pa.Codec("zstd").decompress(value[4:], int.from_bytes(value[:4], "little"), asbytes=True)

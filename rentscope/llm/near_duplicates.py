@@ -5,10 +5,11 @@ A document's shingles are hashed once, and the smallest ``SKETCH`` hashes are it
 1. Documents with equal shingle sets form a class, and one of each class goes on.
 2. Inverted lists of the retained hashes bring similar documents together. Two sketches of similar
    documents share at least ``SHARED`` hashes, so each document enters only the lists of its rarest
-   ones: common phrases draw no crowds.
+   ones: common phrases draw no crowds. Lists are split by set size, as similar sets have similar
+   sizes.
 3. Each list is handed to its hub, the member with the most hashes in common with others. At a hub,
-   members are compared with the hub first, and those it isn't linked to with all others: the
-   sketches' overlap filters, the whole sets decide. Large hubs are dealt into blocks.
+   members are compared by their sketches, and who has no likely partner leaves. Then whole sets decide: members
+   meet the hub first, and those it isn't linked to meet all others. Large hubs are dealt into blocks.
 4. Links join classes to components, named by their smallest document id.
 
 A similar pair is missed only if its sketches share fewer than ``SHARED`` hashes, which happens to
@@ -21,6 +22,7 @@ Rows that share an id count as linked. Rows without an id are kept and link with
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -30,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentscope.llm.batches import column_bytes, stored
+from rentscope.llm.batches import column_bytes, stored, unpacked, with_packed
 from rentscope.llm.components import components
 
 SKETCH, SHARED = 48, 20
@@ -147,6 +149,7 @@ def near_duplicates(
         "classes",
     )
     members = stored(_hub_members(classes, percent), "hubs")
+    members = stored(_with_partner(members, classes, percent, block_rows), "hubs")
     links = _links(members, rows, words, percent, block_rows)
     same_id = signed.where("n_shingles > 0").join(classes.select(*equal, "class"), equal).select("class", "doc_id")
     repeated = same_id.groupBy("doc_id").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b").select("a", "b")
@@ -162,6 +165,8 @@ def near_duplicates(
 
 def _hub_members(classes: DataFrame, percent: int) -> DataFrame:
     """The classes that meet at each hub: hub, member."""
+    # similar sets lie in the same or in neighbouring steps of size
+    step = F.floor(F.log(F.col("n_shingles").cast("double")) / -math.log(percent / 100) + 1e-9).cast("int")
     values = classes.select("class", "n_shingles", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     retained = F.least("n_shingles", F.lit(SKETCH))
@@ -174,23 +179,55 @@ def _hub_members(classes: DataFrame, percent: int) -> DataFrame:
         # hashes that no other document holds are the rarest; they fill the first places
         .withColumn("taken", (F.col("known") - needed + 1).cast("int"))
         .where("taken > 0")
-        .select("class", "known", F.explode(F.slice("common", F.lit(1), F.col("taken"))).alias("item"))
-        .select("class", "known", F.col("item.value").alias("value"))
+        .select("class", "known", step.alias("step"), F.explode(F.slice("common", F.lit(1), F.col("taken"))).alias("item"))
+        .select("class", "known", F.explode(F.array("step", F.col("step") + 1)).alias("step"), F.col("item.value").alias("value"))
     )
-    hubs = listed.groupBy("value").agg(
+    hubs = listed.groupBy("value", "step").agg(
         F.max(F.struct("known", (-F.col("class")).alias("class"))).alias("hub"), F.count("*").alias("n")
     )
-    met = listed.join(hubs.where("n > 1").select("value", (-F.col("hub.class")).alias("hub")), "value")
+    met = listed.join(hubs.where("n > 1").select("value", "step", (-F.col("hub.class")).alias("hub")), ["value", "step"])
     return met.select("hub", F.col("class").alias("member")).distinct()
 
 
+def _with_partner(members: DataFrame, classes: DataFrame, percent: int, block_rows: int) -> DataFrame:
+    """``members`` without those whose sketch overlaps too little with all others at their hub.
+
+    Hubs with more than ``block_rows`` members keep them all.
+    """
+    sizes = members.groupBy("hub").agg(F.count("*").alias("n"))
+    sized = members.join(sizes, "hub")
+    tasks = max(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), members.count() // 20_000)
+
+    def likely(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("hub", kind="stable")
+        sketches, sizes = [set(s.tolist()) for s in rows["sketch"]], rows["n_shingles"].tolist()
+        found = np.zeros(len(rows), bool)
+        edges = np.flatnonzero(np.diff(rows["hub"].to_numpy(), prepend=np.nan, append=np.nan) != 0).tolist()
+        for first, end in zip(edges, edges[1:]):
+            for x in range(first, end):
+                for y in range(first, end) if not found[x] else ():
+                    larger, smaller = max(sizes[x], sizes[y]), min(sizes[x], sizes[y])
+                    if x != y and smaller * 100 >= percent * larger:
+                        if len(sketches[x] & sketches[y]) >= min(SHARED, -(-larger * percent // 100)):
+                            found[x] = found[y] = True
+                            break
+        return rows.loc[found, ["hub", "member"]]
+
+    sketches = classes.select(F.col("class").alias("member"), "n_shingles", "sketch")
+    small = sized.where(F.col("n") <= block_rows).drop("n").join(sketches, "member")
+    return (
+        small.groupBy(F.pmod(F.xxhash64("hub"), F.lit(tasks))).applyInPandas(likely, "hub long, member long")
+        .union(sized.where(F.col("n") > block_rows).select("hub", "member"))
+    )
+
+
 def _links(members: DataFrame, rows: DataFrame, words: int, percent: int, block_rows: int) -> DataFrame:
     """Links (a, b) that connect every pair of similar members of a hub."""
     blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     dealt = members.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("member"), "blocks"))
     hub_copies = dealt.where("hub = member").withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
     dealt = dealt.where("hub != member").unionByName(hub_copies)
-    texts = rows.withColumnRenamed("doc_id", "member")
+    texts = with_packed(rows.where(F.col("text").rlike(r"[^ \t-\r]")).withColumnRenamed("doc_id", "member"), "text")
 
     def at_hub(group: pd.DataFrame) -> pd.DataFrame:
         ids, sets = _sets(group, words)
@@ -231,7 +268,7 @@ def _links(members: DataFrame, rows: DataFrame, words: int, percent: int, block_
 
 
 def _sets(group: pd.DataFrame, words: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    return group["member"].to_numpy(), [shingle_set((t or "-").encode(), words) for t in group["text"]]
+    return group["member"].to_numpy(), [shingle_set(unpacked(t), words) for t in group["text"]]
 
 
 def _forest(ids: np.ndarray, sets: list[np.ndarray], asked: np.ndarray, percent: int) -> list[tuple[int, int]]:

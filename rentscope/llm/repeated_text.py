@@ -21,10 +21,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentscope.llm.batches import column_bytes, stored
+from rentscope.llm.batches import column_bytes, stored, unpacked, with_packed
 from rentscope.llm.near_duplicates import INVERSES, POWERS, SLICE, mixed
 from rentscope.llm.suffix_order import longest_matches
 
@@ -66,27 +66,33 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                     columns += [pa.array(ahead.astype(np.int32)), pa.array(size.astype(np.int32))]
                     yield pa.RecordBatch.from_arrays(columns, [*KEY, "anchor", "stretch", "start", "ahead", "size"])
 
-    found = stored(docs.select(*KEY, "text").mapInArrow(list_anchors, ANCHORS), "anchors")
-    place = F.struct(*KEY, "start", "ahead", "size")
-    stretches = stored(
-        found.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(place).alias("one")), "stretches"
+    same_anchor = Window.partitionBy("anchor").orderBy("stretch")
+    everywhere = same_anchor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stretch, before = F.col("stretch"), F.lag("stretch").over(same_anchor)
+    found = stored(
+        docs.select(*KEY, "text").mapInArrow(list_anchors, ANCHORS)
+        .withColumns({
+            "later": F.coalesce(stretch == before, F.lit(False)),
+            "twin": F.coalesce(stretch == before, F.lit(False)) | F.coalesce(stretch == F.lead("stretch").over(same_anchor), F.lit(False)),
+            "open": F.min("stretch").over(everywhere) != F.max("stretch").over(everywhere),
+        })
+        .where("twin or open").drop("stretch"),
+        "anchors",
     )
-    whole = found.join(stretches.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select(
-        *KEY, "start", (F.col("start") + F.col("size")).alias("end")
-    )
-    several = stretches.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    open_stretches = stretches.join(several, "anchor").select("anchor", "one.*")
+    whole = found.where("twin").select(*KEY, "start", (F.col("start") + F.col("size")).alias("end"))
+    open_stretches = found.where("open and not later")
     wanted = open_stretches.groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "start", "ahead", "size")).alias("wanted"))
 
     def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text_hash, text, wanted in zip(*(batch[c].to_pylist() for c in (*KEY, "text", "wanted"))):
+                text = unpacked(text)
                 texts = [text[w["start"] : w["start"] + w["size"]] for w in wanted]
                 columns = [pa.array([v] * len(texts), pa.int64()) for v in (doc_id, text_hash)]
                 columns += [pa.array([w[c] for w in wanted], pa.int64()) for c in ("anchor", "start", "ahead")]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.binary())], [*KEY, "anchor", "start", "ahead", "text"])
 
-    texts = docs.select(*KEY, F.encode("text", "UTF-8").alias("text"))
+    texts = with_packed(docs.select(*KEY, "text"), "text")
     met = F.expr("doc_id <=> wanted_id and text_hash = wanted_hash")
     wanted = wanted.withColumnsRenamed({"doc_id": "wanted_id", "text_hash": "wanted_hash"})
     around = texts.join(wanted, met).select(*KEY, "text", "wanted").mapInArrow(
@@ -163,7 +169,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, doc_id: str = "doc_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, n_spans, kept = [], [], []
-            texts = column_bytes(batch["text"])
+            texts = [unpacked(value) for value in batch["text"].to_pylist()]
             for value, found in zip(texts, batch["spans"].to_pylist()):
                 left, at, runs = [], 0, 0
                 for start, end in sorted((s["start"], s["end"]) for s in found or ()):
@@ -179,7 +185,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, doc_id: str = "doc_
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return (
-        rows.join(spans, F.expr("doc_id <=> span_id and text_hash = span_hash"), "left")
+        with_packed(rows, "text").join(spans, F.expr("doc_id <=> span_id and text_hash = span_hash"), "left")
         .select("doc_id", "text", "spans")
         .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     )
