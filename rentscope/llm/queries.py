@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm import decontamination as passages
-from rentscope.llm import languages, near_duplicates, packing, repeated_text, sharding, token_files, top_scores
+from rentscope.llm import languages, licences, near_duplicates, packing, personal_data, repeated_text, sharding, token_files, top_scores
 from rentscope.llm.batches import new_folder, stored
 from rentscope.llm.tokens import read_tokenizer
 
@@ -81,3 +81,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur again."""
     found = repeated_text.remove_repeated_text(table(spark, folder, "documents"), length=200)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notice of every document that has one, and how many passages hold one."""
+    found = licences.scan_licences(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "licence", "licence_similarity", "licence_passages")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data: counts by kind, and all spans."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    written = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+          for kind in personal_data.PATTERNS),
+        F.sha2(written(F.filter("spans", lambda s: s["kind"] != "id")).cast("binary"), 256).alias("base_sha256"),
+        written("spans").alias("spans"),
+    )
