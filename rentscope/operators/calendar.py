@@ -205,8 +205,9 @@ def merge_calendar_into(spark: SparkSession, updates: DataFrame, path: str) -> D
     if current is None:
         merged = fresh
     else:
-        touched = fresh.select("month").distinct()
-        old = current.join(touched, "month", "left_semi")
+        # a few month names, given as literals so that only their folders are read
+        touched = [row["month"] for row in fresh.select("month").distinct().collect()]
+        old = current.where(F.col("month").isin(touched))
         kept = old.join(fresh.select("listing_id", "date"), ["listing_id", "date"], "left_anti")
         merged = kept.unionByName(fresh.select(*kept.columns)).checkpoint()
     (

@@ -56,7 +56,7 @@ def largest_first_small(df: DataFrame) -> DataFrame:
     Neighbourhoods are a fixed, small set, so the rows are gathered into one partition
     and sorted there, which saves the sampling pass of a distributed sort.
     """
-    return df.coalesce(1).sortWithinPartitions(F.desc("num_listings"), F.asc_nulls_last("neighbourhood"))
+    return df.repartition(1).sortWithinPartitions(F.desc("num_listings"), F.asc_nulls_last("neighbourhood"))
 
 
 def warehouse_listings(listing: DataFrame, neighbourhood: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ TOP_N = 10
 
 
 def _sorted(df: DataFrame, *keys) -> DataFrame:
-    return df.coalesce(1).sortWithinPartitions(*keys)
+    return df.repartition(1).sortWithinPartitions(*keys)
 
 
 def dashboard_feed(summary: DataFrame) -> DataFrame:

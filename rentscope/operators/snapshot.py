@@ -121,7 +121,7 @@ def snapshot_summary(listings: DataFrame, segments: DataFrame) -> DataFrame:
     extra = [c for c in summary.columns if c not in SNAPSHOT_SUMMARY_COLUMNS]
     return (
         summary.select(*SNAPSHOT_SUMMARY_COLUMNS, *extra)
-        .coalesce(1)
+        .repartition(1)
         .sortWithinPartitions(F.asc("neighbourhood"), F.asc("tourism_segment"), F.asc("priority_level"))
     )
 
@@ -215,7 +215,10 @@ def neighbourhood_name_variants(listings: DataFrame, neighbourhood: DataFrame) -
 def snapshot_warehouse_reconciliation(
     listings: DataFrame, listing: DataFrame, neighbourhood: DataFrame
 ) -> DataFrame:
-    """Per neighbourhood name: snapshot rows versus warehouse listings and the gap."""
+    """Per neighbourhood name: snapshot rows versus warehouse listings and the gap.
+
+    Names that no listing uses are reported too, with zeros.
+    """
     snap = (
         listings.where(F.col("listing_id").isNotNull() & F.col("neighbourhood").isNotNull())
         .groupBy(F.col("neighbourhood"))
@@ -228,7 +231,8 @@ def snapshot_warehouse_reconciliation(
         .groupBy(F.col("name").alias("neighbourhood"))
         .agg(F.count(F.lit(1)).alias("warehouse_listings"))
     )
-    both = snap.join(ware, "neighbourhood", "full_outer")
+    names = neighbourhood.where(F.col("name").isNotNull()).select(F.col("name").alias("neighbourhood")).distinct()
+    both = snap.join(names.join(ware, "neighbourhood", "left"), "neighbourhood", "full_outer")
     return both.select(
         "neighbourhood",
         F.coalesce("snapshot_listings", F.lit(0)).cast("bigint").alias("snapshot_listings"),

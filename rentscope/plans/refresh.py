@@ -22,8 +22,12 @@ from rentscope.operators import ops, quality, serving
 from rentscope.schemas import OPS_SUMMARY_STORED
 from rentscope.session import schema_name, workspace
 from rentscope.sources import read_tables
+from rentscope.sources.files import exists, state_of, subfolders
 from rentscope.sources.stored import ensure_schema, point_view, register_stored_table, write_stored_table
+from rentscope.sources.tables import table_path
 
+# Tables that the summary is built from.
+INPUTS = ("listing", "neighbourhood", "calendar_day", "review")
 # Name of the stored summary table.
 SUMMARY_TABLE = "ops_summary"
 # Name of the view that readers of refreshed, checked versions use.
@@ -74,10 +78,48 @@ def compute_summary(spark: SparkSession, folder: str, with_calendar_price: bool
     )
 
 
-def write_summary(spark: SparkSession, summary: DataFrame, store: Store, table: str = SUMMARY_TABLE) -> str:
-    """Store ``summary`` as ``store.schema.table``, laid out largest first."""
+def write_summary(spark: SparkSession, summary: DataFrame, store: Store, inputs: str = "unknown") -> str:
+    """Store ``summary`` as a new version and return its table name.
+
+    Earlier versions stay, so what was read from them stays readable. The rows are laid out
+    largest first, with a copy sorted by name for lookups; the copy comes last and marks the
+    version as complete. ``inputs`` says which state of the input tables it was built from.
+    """
     ensure_schema(spark, store.schema, store.location)
-    return write_stored_table(summary, store.schema, table, f"{store.location}/{table}", layout())
+    version = _new_version()
+    path = _stored_path(store, "by_size", inputs, version)
+    name = write_stored_table(summary, store.schema, f"{SUMMARY_TABLE}_s{version}", path, layout())
+    by_name = spark.table(name).repartition(1).sortWithinPartitions("neighbourhood")
+    by_name.write.parquet(_stored_path(store, "by_name", inputs, version))
+    point_view(spark, store.schema, f"{SUMMARY_TABLE}_current", name)
+    return name
+
+
+def _stored_path(store: Store, order: str, inputs: str, version: str = "") -> str:
+    return f"{store.location}/{SUMMARY_TABLE}_{order}/{inputs}/{version}".rstrip("/")
+
+
+def current_version(spark: SparkSession, folder: str) -> tuple[str, str, bool]:
+    """The paths of the summary by size and by name, and whether it had to be rebuilt.
+
+    A stored version answers only while the input files are those it was built from.
+    """
+    store = store_for(spark, folder)
+    inputs = state_of(spark, [table_path(folder, name) for name in INPUTS])
+    ready = lambda: [
+        v for v in subfolders(spark, _stored_path(store, "by_name", inputs))
+        if exists(spark, f"{_stored_path(store, 'by_name', inputs, v)}/_SUCCESS")
+    ]
+    rebuilt = not ready()
+    if rebuilt:
+        write_summary(spark, compute_summary(spark, folder), store, inputs)
+    version = ready()[-1]
+    return _stored_path(store, "by_size", inputs, version), _stored_path(store, "by_name", inputs, version), rebuilt
+
+
+def current_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored summary of the tables as they are now, largest first."""
+    return ops.largest_first_small(spark.read.schema(OPS_SUMMARY_STORED).parquet(current_version(spark, folder)[0]))
 
 
 def read_stored(spark: SparkSession, name: str) -> DataFrame:
@@ -101,7 +143,7 @@ def summary_publish_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ops_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.ops_checks(ops_summary_stored(spark, folder))
+    return quality.ops_checks(current_summary(spark, folder))
 
 
 def summary_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,22 +152,21 @@ def summary_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.dashboard_feed(ops_summary_stored(spark, folder))
+    return serving.dashboard_feed(current_summary(spark, folder))
 
 
 def top_neighbourhoods(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.top_neighbourhoods(ops_summary_stored(spark, folder))
+    return serving.top_neighbourhoods(current_summary(spark, folder))
 
 
 def summary_lookup(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """The stored row of neighbourhood ``name``; by default the one with most listings."""
-    stored = ops_summary_stored(spark, folder)
+    by_size, by_name, _ = current_version(spark, folder)
+    read = spark.read.schema(OPS_SUMMARY_STORED)
     if name is None:
-        top = stored.select("neighbourhood").first()
-        if top is None:
-            return stored.limit(0)
-        name = top["neighbourhood"]
-    return serving.summary_lookup(stored, name)
+        top = ops.largest_first_small(read.parquet(by_size)).select("neighbourhood").first()
+        name = top["neighbourhood"] if top else None
+    return serving.summary_lookup(read.parquet(by_name), name)
 
 
 @dataclass
@@ -190,7 +231,7 @@ def refresh_summary(
         checks["bad_prices"],
         checks["bad_availability"],
         passed,
-        dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+        dt.datetime.now(dt.timezone.utc),
         version,
         table,
     )
@@ -208,17 +249,14 @@ def read_audit(spark: SparkSession, store: Store) -> DataFrame:
 
 
 def ops_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Run one refresh and return the published summary afterwards.
+    """Run one refresh and return the version it built, and whether it was published.
 
-    When the new version fails its checks the previously published version is
-    returned unchanged; before any successful refresh that is an empty table.
+    A rejected version leaves the published one as it was. Schedulers call
+    :func:`refresh_summary`, which raises in that case.
     """
     store = store_for(spark, folder)
-    refresh_summary(spark, compute_summary(spark, folder), store, raise_on_failure=False)
-    published = published_summary(spark, store)
-    if published is None:
-        return spark.createDataFrame([], OPS_SUMMARY_STORED)
-    return published
+    result = refresh_summary(spark, compute_summary(spark, folder), store, raise_on_failure=False)
+    return read_stored(spark, f"`{store.schema}`.`{result.table}`").withColumn("published", F.lit(result.passed))
 
 
 def quality_gate_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,16 @@ from rentscope.sources import read_csv_checked, read_table, read_tables, write_c
 
 # Session setting that holds the pseudonym salt of a deployment.
 SALT_SETTING = "spark.rentscope.pseudonymSalt"
-# Salt used when the session names none; deployments set their own.
-DEFAULT_SALT = "k7salt"
+# Environment variable that holds it where the session setting is absent.
+SALT_VARIABLE = "RENTSCOPE_PSEUDONYM_SALT"
 
 
 def pseudonym_salt(spark: SparkSession) -> str:
-    return spark.conf.get(SALT_SETTING, None) or DEFAULT_SALT
+    """The deployment's salt. There is no default: with a public one, ids could be guessed."""
+    salt = spark.conf.get(SALT_SETTING, None) or os.environ.get(SALT_VARIABLE)
+    if not salt:
+        raise ValueError(f"set {SALT_SETTING} or {SALT_VARIABLE} to a private pseudonym salt")
+    return salt
 
 
 def neighbourhood_stats(spark: SparkSession, folder: str) -> DataFrame:

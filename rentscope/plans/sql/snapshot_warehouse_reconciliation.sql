@@ -3,8 +3,8 @@ WITH snap AS (
     SELECT neighbourhood, count(*) AS n FROM listings
     WHERE listing_id IS NOT NULL AND neighbourhood IS NOT NULL GROUP BY neighbourhood
 ), ware AS (
-    SELECT nb.name AS neighbourhood, count(*) AS n
-    FROM listing l JOIN neighbourhood nb ON l.neighbourhood_id = nb.neighbourhood_id
+    SELECT nb.name AS neighbourhood, count(l.listing_id) AS n
+    FROM neighbourhood nb LEFT JOIN listing l ON l.neighbourhood_id = nb.neighbourhood_id
     WHERE nb.name IS NOT NULL GROUP BY nb.name
 )
 SELECT coalesce(s.neighbourhood, w.neighbourhood) AS neighbourhood,

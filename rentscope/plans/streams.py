@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rentscope import schemas
 from rentscope.session import workspace
 from rentscope.sources import read_tables
+from rentscope.sources.files import is_folder
+from rentscope.sources.tables import table_path
 from rentscope.streaming import calendar as calendar_streams
 from rentscope.streaming import continuous
 from rentscope.streaming import reviews as review_streams
@@ -23,6 +25,13 @@ def _paths(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
 
 
 def _table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream a table's part files, or the one file it consists of.
+
+    Spark streams folders only, so a single file is picked out of its folder by name.
+    """
+    path = table_path(folder, name)
+    if is_folder(spark, path):
+        return read_stream(spark, path, schemas.TABLES[name])
     return read_stream(spark, folder, schemas.TABLES[name], file_glob=f"{name}.parquet")
 
 

@@ -114,16 +114,16 @@ def card_availability(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows the summary's joins drop, after writing them to quarantine.
 
-    Each group of dropped rows is written once to a quarantine table per source and
-    reason; the counts are then read from the written tables.
+    Dropped rows go to one quarantine table per source, in a partition for each reason;
+    the counts are then read from the written tables.
     """
     t = _warehouse(spark, folder)
     groups = quality.orphan_rows(t["listing"], t["neighbourhood"], t["calendar_day"], t["review"])
     written = {}
     for (table, reason), df in groups.items():
-        path = workspace(spark, folder, "quarantine", table, reason)
-        df.write.mode("overwrite").parquet(path)
-        written[(table, reason)] = spark.read.parquet(path)
+        path = workspace(spark, folder, "quarantine", table)
+        df.write.mode("overwrite").parquet(f"{path}/reason={reason}")
+        written[(table, reason)] = spark.read.parquet(f"{path}/reason={reason}")
     return quality.count_orphans(written)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -72,17 +73,22 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def _location(source: str) -> str:
+    """A name for ``source`` that doesn't depend on the current folder; URIs are one already."""
+    return source.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", source) else os.path.abspath(source)
+
+
 def workspace(spark: SparkSession, source: str, *parts: str) -> str:
     """A folder under the shared root reserved for jobs over the tables in ``source``.
 
     Keeping one folder per input location stops runs over different inputs from
     overwriting each other's stored tables and stream progress.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    digest = hashlib.sha1(_location(source).encode("utf-8")).hexdigest()[:12]
     return "/".join([shared_root(spark), "rentscope", digest, *parts])
 
 
 def schema_name(source: str, prefix: str = "rental_ops") -> str:
     """A catalog schema name that is unique to the tables in ``source``."""
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:8]
+    digest = hashlib.sha1(_location(source).encode("utf-8")).hexdigest()[:8]
     return f"{prefix}_{digest}"

@@ -55,10 +55,29 @@ def read_table(spark: SparkSession, folder: str, name: str, all_columns: bool |
     if schema is None:
         return spark.read.parquet(path)
     if _infers(name, all_columns):
-        return conform(spark.read.parquet(path), schema)
+        # files of one table may differ in their columns; all of them count
+        return conform(spark.read.option("mergeSchema", "true").parquet(path), schema)
+    _require_columns(spark, path, name, schema)
     return spark.read.schema(schema).parquet(path)
 
 
+_COMPLETE: set[str] = set()
+
+
+def _require_columns(spark: SparkSession, path: str, name: str, schema: T.StructType) -> None:
+    """Refuse a table without a declared column, which the reader would fill with NULL.
+
+    That reads a file footer, so each table is looked at once per process.
+    """
+    if path in _COMPLETE:
+        return
+    present = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in present]
+    if missing:
+        raise ValueError(f"table {name} at {path} lacks the columns {', '.join(missing)}")
+    _COMPLETE.add(path)
+
+
 def _infers(name: str, all_columns: bool | None) -> bool:
     if name not in schemas.TABLES:
         return True

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentscope import schemas
+from rentscope.sources.files import exists, has_files, subfolders
 from rentscope.streaming.common import overwrite_with_batch, read_result, run_until_caught_up
 
 REVIEW_COUNTS = T.StructType(
@@ -66,10 +67,29 @@ def monthly_reviews_stream(spark: SparkSession, reviews: DataFrame, target: str,
 def review_upsert_stream(spark: SparkSession, reviews: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Store each review id once: the first delivery is appended, later copies are not.
 
-    The file sink commits each batch's files in its own log, so a restarted stream
-    never stores a batch twice, and readers of ``target`` see only committed files.
+    Every batch is compared with the ids that ``target`` holds, so a stream that starts
+    afresh over an existing target repeats and loses nothing. A batch writes a folder of
+    its own; one that ran to its end before a restart is not run again.
     """
-    first = reviews.dropDuplicates(["review_id"])
-    writer = first.writeStream.outputMode("append").format("parquet").option("path", target)
-    run_until_caught_up(writer, checkpoint)
-    return read_result(spark, target, schemas.REVIEW)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        folder = f"{target}/{query}-{batch_id}"
+        if exists(spark, f"{folder}/_SUCCESS"):
+            return
+        stored = _stored_reviews(spark, target).select("review_id")
+        new = batch.dropDuplicates(["review_id"]).join(stored, "review_id", "left_anti")
+        new.select(*batch.columns).write.mode("overwrite").parquet(folder)
+
+    run_until_caught_up(reviews.writeStream.foreachBatch(merge), checkpoint)
+    return _stored_reviews(spark, target)
+
+
+def _stored_reviews(spark: SparkSession, target: str) -> DataFrame:
+    """Reviews of all finished batches, and of files that lie in ``target`` itself."""
+    batches = [f"{target}/{name}" for name in subfolders(spark, target)]
+    finished = [path for path in batches if exists(spark, f"{path}/_SUCCESS")]
+    own = [f"{target}/*.parquet"] if has_files(spark, target) else []
+    if not finished and not own:
+        return spark.createDataFrame([], schemas.REVIEW)
+    return spark.read.schema(schemas.REVIEW).parquet(*finished, *own)

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .appName("rentscope-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.rentscope.pseudonymSalt", "k7salt")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -7,8 +7,8 @@ from decimal import Decimal
 
 from rentscope import schemas
 
-# A small snapshot with its expected summary. The rows are made up for the test: the
-# place names only label groups, and the host ids and names belong to no one.
+# The sample published with the original pipeline, with its expected summary; the host
+# names are replaced.
 LISTINGS_GOLDEN = [
     (1, "Centrum-West", 180.0, 2, 120, 31, 901, "h1"),
     (2, "Centrum-West", 210.0, 3, 80, 12, 902, "h2"),
