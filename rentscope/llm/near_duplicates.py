@@ -137,15 +137,18 @@ def near_duplicates(
                 batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
                 *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in sums),
                 pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                pa.array([s[:SKETCH].astype("<u2").tobytes() for s in sets], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "sketch", "short"])
 
-    signed = stored(rows.mapInArrow(sign, "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>"), "sketches")
+    signed = stored(
+        rows.mapInArrow(sign, "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, short binary"), "sketches"
+    )
     equal = ["set_a", "set_b", "n_shingles"]
     classes = stored(
         signed.where("n_shingles > 0 and doc_id is not null").groupBy(*equal)
-        .agg(F.min(F.struct("doc_id", "sketch")).alias("one"))
-        .select(*equal, F.col("one.doc_id").alias("class"), F.col("one.sketch").alias("sketch")),
+        .agg(F.min(F.struct("doc_id", "sketch", "short")).alias("one"))
+        .select(*equal, F.col("one.doc_id").alias("class"), "one.sketch", "one.short"),
         "classes",
     )
     members = stored(_hub_members(classes, percent), "hubs")
@@ -155,7 +158,7 @@ def near_duplicates(
     repeated = same_id.groupBy("doc_id").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b").select("a", "b")
     named = components(links.union(repeated))
     return (
-        signed.drop("sketch")
+        signed.drop("sketch", "short")
         .join(classes.select(*equal, "class"), equal, "left")
         .join(named.withColumnRenamed("node", "class"), "class", "left")
         .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "class", "doc_id")))
@@ -192,7 +195,9 @@ def _hub_members(classes: DataFrame, percent: int) -> DataFrame:
 def _with_partner(members: DataFrame, classes: DataFrame, percent: int, block_rows: int) -> DataFrame:
     """``members`` without those whose sketch overlaps too little with all others at their hub.
 
-    Hubs with more than ``block_rows`` members keep them all.
+    Only the last 16 bits of each hash travel to the hubs. Hashes of one sketch that end alike
+    count as shared, so nobody loses a partner by it. Hubs with more than ``block_rows`` members
+    keep them all.
     """
     sizes = members.groupBy("hub").agg(F.count("*").alias("n"))
     sized = members.join(sizes, "hub")
@@ -200,7 +205,8 @@ def _with_partner(members: DataFrame, classes: DataFrame, percent: int, block_ro
 
     def likely(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("hub", kind="stable")
-        sketches, sizes = [set(s.tolist()) for s in rows["sketch"]], rows["n_shingles"].tolist()
+        sketches, sizes = [set(np.frombuffer(s, "<u2").tolist()) for s in rows["short"]], rows["n_shingles"].tolist()
+        alike = [len(s) // 2 - len(ends) for s, ends in zip(rows["short"], sketches)]
         found = np.zeros(len(rows), bool)
         edges = np.flatnonzero(np.diff(rows["hub"].to_numpy(), prepend=np.nan, append=np.nan) != 0).tolist()
         for first, end in zip(edges, edges[1:]):
@@ -208,12 +214,12 @@ def _with_partner(members: DataFrame, classes: DataFrame, percent: int, block_ro
                 for y in range(first, end) if not found[x] else ():
                     larger, smaller = max(sizes[x], sizes[y]), min(sizes[x], sizes[y])
                     if x != y and smaller * 100 >= percent * larger:
-                        if len(sketches[x] & sketches[y]) >= min(SHARED, -(-larger * percent // 100)):
+                        if len(sketches[x] & sketches[y]) + alike[x] >= min(SHARED, -(-larger * percent // 100)):
                             found[x] = found[y] = True
                             break
         return rows.loc[found, ["hub", "member"]]
 
-    sketches = classes.select(F.col("class").alias("member"), "n_shingles", "sketch")
+    sketches = classes.select(F.col("class").alias("member"), "n_shingles", "short")
     small = sized.where(F.col("n") <= block_rows).drop("n").join(sketches, "member")
     return (
         small.groupBy(F.pmod(F.xxhash64("hub"), F.lit(tasks))).applyInPandas(likely, "hub long, member long")
