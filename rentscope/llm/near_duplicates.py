@@ -233,7 +233,8 @@ def _links(members: DataFrame, rows: DataFrame, words: int, percent: int, block_
     dealt = members.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("member"), "blocks"))
     hub_copies = dealt.where("hub = member").withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
     dealt = dealt.where("hub != member").unionByName(hub_copies)
-    texts = with_packed(rows.where(F.col("text").rlike(r"[^ \t-\r]")).withColumnRenamed("doc_id", "member"), "text")
+    packed = with_packed(rows.where(F.col("text").rlike(r"[^ \t-\r]")).withColumnRenamed("doc_id", "member"), "text")
+    texts = stored(packed.join(members.select("member").distinct(), "member"), "texts")
 
     def at_hub(group: pd.DataFrame) -> pd.DataFrame:
         ids, sets = _sets(group, words)
@@ -258,7 +259,9 @@ def _links(members: DataFrame, rows: DataFrame, words: int, percent: int, block_
         dealt.join(texts, "member").groupBy("hub", "block").applyInPandas(at_hub, "a long, b long, open boolean"), "links"
     )
     # Members of a large hub that it isn't linked to still have to meet those of every block.
-    open_members = first.where("open").select(F.col("a").alias("hub"), F.col("b").alias("member"))
+    near, open_members = first.where("not open").select("a", "b"), first.where("open").toDF("hub", "member", "open").drop("open")
+    if open_members.isEmpty():
+        return near
     large = dealt.where("blocks > 1")
     asked = open_members.join(blocks, "hub").withColumn("asked_block", F.pmod(F.xxhash64("member", F.lit(1)), "blocks"))
     halls = asked.select("hub", "asked_block").distinct()
@@ -270,7 +273,7 @@ def _links(members: DataFrame, rows: DataFrame, words: int, percent: int, block_
         )
     )
     second = meeting.join(texts, "member").groupBy("hub", "block", "asked_block").applyInPandas(among_others, "a long, b long")
-    return first.where("not open").select("a", "b").union(second)
+    return near.union(second)
 
 
 def _sets(group: pd.DataFrame, words: int) -> tuple[np.ndarray, list[np.ndarray]]:
