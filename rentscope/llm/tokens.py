@@ -61,7 +61,7 @@ class Known(dict):
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids."""
 
-    def __init__(self, definition: str, known_pieces: int = 500_000):
+    def __init__(self, definition: str, known_pieces: int = 100_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         kind = _pipeline(json.loads(definition))
