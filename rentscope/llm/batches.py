@@ -18,6 +18,17 @@ def column_bytes(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand Python workers at most 1000 rows or 8 MB at a time, as they hold whole texts.
+
+    Smaller settings of the session stay.
+    """
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= 1000:
+        spark.conf.set(rows, "1000")
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """Drop columns whose names an operator is about to write (case is ignored)."""
     taken = {name.lower() for name in names}

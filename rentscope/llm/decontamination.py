@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentscope.llm.batches import column_bytes, without
+from rentscope.llm.batches import bound_batches, column_bytes, without
 
 WORDS, SPANS, ITEMS = "benchmark_words", "benchmark_spans", "benchmark_items"
 RESULT = T.StructType([
@@ -109,6 +109,7 @@ def find_passages(
     ``block_bytes`` bounds the benchmark text that is broadcast at once.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).cast("string").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_bytes

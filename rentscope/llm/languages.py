@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentscope.llm.batches import without
+from rentscope.llm.batches import bound_batches, without
 
 UNKNOWN = "und"
 BUCKETS = 4096
@@ -118,6 +118,7 @@ def train(
     labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", sample_rows: int = 3000
 ) -> LanguageModel:
     """Fit a model on about ``sample_rows`` rows, drawn by a hash of ``key``."""
+    bound_batches(labelled.sparkSession)
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
     counts = {r[0]: r[1] for r in rows.groupBy(language).count().collect()}
     if not counts:
@@ -144,6 +145,7 @@ def train(
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep_text: bool = True) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``; input columns of these names are replaced."""
+    bound_batches(docs.sparkSession)
     rows = without(docs, "lang_pred", "score")
     kept = [f for f in rows.schema.fields if keep_text or f.name != text]
     names = [*(f.name for f in kept), "lang_pred", "score"]

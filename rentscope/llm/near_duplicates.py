@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentscope.llm.batches import column_bytes, stored, unpacked, with_packed
+from rentscope.llm.batches import bound_batches, column_bytes, stored, unpacked, with_packed
 from rentscope.llm.components import components
 
 SKETCH, SHARED = 48, 20
@@ -127,6 +127,7 @@ def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80, block_rows: int = 2000
 ) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, component_id and whether it is the one kept."""
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

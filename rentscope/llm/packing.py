@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentscope.llm.batches import numbered
+from rentscope.llm.batches import bound_batches, numbered
 from rentscope.llm.tokens import encoder
 
 Pattern = tuple[int, ...]
@@ -129,6 +129,7 @@ def token_pieces(
     text: str = "text", with_ids: bool = False,
 ) -> DataFrame:
     """Documents as pieces of at most ``capacity`` ids; ``ids`` are little-endian 32-bit."""
+    bound_batches(docs.sparkSession)
     fields = [
         T.StructField("doc_id", docs.schema[doc_id].dataType), T.StructField("piece", T.IntegerType()),
         T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
