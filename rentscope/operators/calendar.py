@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.rounding import exact_ratio_sql
@@ -160,6 +160,28 @@ def listing_calendar_coverage(calendar: DataFrame) -> DataFrame:
     )
 
 
+def bookable_stays(calendar: DataFrame, listing: DataFrame) -> DataFrame:
+    """Unbroken runs of free nights that are long enough for the listing's minimum stay.
+
+    A date is free if the listing has rows for it and all of them say so. Rows are first
+    reduced to one per listing and free date, so a listing is bounded by its dates when
+    its runs are found; consecutive dates keep the same distance to their rank.
+    """
+    free = F.every(F.coalesce("available", F.lit(False)))
+    dates = calendar.groupBy("listing_id", "date").agg(free.alias("free")).where("free")
+    rank = F.row_number().over(Window.partitionBy("listing_id").orderBy("date"))
+    runs = (
+        dates.withColumn("_run", F.date_sub("date", rank))
+        .groupBy("listing_id", "_run")
+        .agg(F.min("date").alias("first_night"), F.max("date").alias("last_night"), F.count("*").alias("nights"))
+    )
+    return (
+        runs.join(listing.select("listing_id", "minimum_nights"), "listing_id")
+        .where("nights >= minimum_nights")
+        .select("listing_id", "first_night", "last_night", "nights", "minimum_nights")
+    )
+
+
 def dedupe_listing_days(calendar: DataFrame) -> DataFrame:
     """One row per listing and day; a day scraped twice keeps its most available reading.
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentscope.operators import calendar as cal
-from rentscope.operators import ops, profiling, quality, reviews, serving
+from rentscope.operators import cleanup, estimates, merging, ops, profiling, quality, reviews, serving
 from rentscope.plans.snapshot import pseudonym_salt
-from rentscope.session import workspace
+from rentscope.schemas import LISTING
+from rentscope.session import schema_name, workspace
 from rentscope.sources import read_table, read_tables
+from rentscope.sources.stored import ensure_schema, point_view, write_stored_table
 from rentscope.sources.tables import table_path
 
 WAREHOUSE = ("listing", "neighbourhood", "calendar_day", "review")
@@ -46,6 +51,11 @@ def listing_calendar_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return cal.listing_calendar_coverage(read_table(spark, folder, "calendar_day"))
 
 
+def bookable_stays(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder, ["calendar_day", "listing"])
+    return cal.bookable_stays(t["calendar_day"], t["listing"])
+
+
 def calendar_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the scraped calendar into the workspace's one-row-per-listing-day table."""
     path = workspace(spark, folder, "calendar_merged")
@@ -75,6 +85,13 @@ def ops_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.ops_summary(t["listing"], t["neighbourhood"], t["calendar_day"], t["review"])
 
 
+def city_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The operational summary of the one complete city in the ``city_`` tables."""
+    t = read_tables(spark, folder, [f"city_{name}" for name in WAREHOUSE])
+    listing = t["city_listing"].withColumn("room_type", F.lit(None).cast("string"))
+    return ops.ops_summary(listing, t["city_neighbourhood"], t["city_calendar_day"], t["city_review"])
+
+
 def ops_summary_history(spark: SparkSession, folder: str) -> DataFrame:
     t = _warehouse(spark, folder)
     return ops.ops_summary_history(t["listing"], t["neighbourhood"], t["calendar_day"], t["review"])
@@ -127,6 +144,63 @@ def orphan_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.count_orphans(written)
 
 
+def warehouse_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean warehouse tables and say what became of every row.
+
+    Each run writes to a folder of its own: ``clean/<table>`` holds the kept rows,
+    ``quarantine/<table>`` the unattached and conflicting ones with their ``fate``. The
+    counts are those of the written tables; what a table has beyond them is copies.
+    """
+    t = _warehouse(spark, folder)
+    place = workspace(spark, folder, "cleanup", uuid.uuid4().hex)
+    counts = {}
+
+    def split(table: str, owners: DataFrame, key: str) -> None:
+        rows = t[table]
+        attached = rows.join(owners, key, "left_semi").select(rows.columns)
+        set_aside = rows.join(owners, key, "left_anti").select(rows.columns).withColumn("fate", F.lit("unattached"))
+        kept = attached.distinct()
+        if table == "calendar_day":
+            kept = cleanup.single_calendar_days(attached)
+            conflicts = cleanup.conflicting_calendar_days(attached)
+            set_aside = set_aside.unionByName(conflicts.withColumn("fate", F.lit("conflict")))
+        kept.write.parquet(f"{place}/clean/{table}")
+        set_aside.write.parquet(f"{place}/quarantine/{table}")
+        aside = spark.read.schema(set_aside.schema).parquet(f"{place}/quarantine/{table}").groupBy("fate").count()
+        found = {row["fate"]: row["count"] for row in aside.collect()}
+        found["kept"] = spark.read.schema(rows.schema).parquet(f"{place}/clean/{table}").count()
+        counts[table] = found | {"copy": rows.count() - sum(found.values())}
+
+    split("listing", cleanup.named_neighbourhoods(t["neighbourhood"]), "neighbourhood_id")
+    listing_ids = spark.read.schema(LISTING).parquet(f"{place}/clean/listing").select("listing_id")
+    split("calendar_day", listing_ids, "listing_id")
+    split("review", listing_ids, "listing_id")
+    return cleanup.fate_counts(counts, t["listing"])
+
+
+def listing_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the newest snapshot into the listings, as a new version of the table.
+
+    The view ``listing_current`` moves to the new version once it is complete. Snapshot
+    rows that can't be merged go to a quarantine table of the same run.
+    """
+    t = read_tables(spark, folder, ["listings", "listing", "neighbourhood"])
+    version, schema = uuid.uuid4().hex, schema_name(folder)
+    ensure_schema(spark, schema, workspace(spark, folder, "catalog"))
+    snapshot = merging.snapshot_by_listing(t["listings"])
+    merging.rejected_rows(t["listings"], snapshot).write.parquet(workspace(spark, folder, "rejected_listings", version))
+    merged = merging.merge_listings(t["listing"], t["neighbourhood"], snapshot)
+    path = workspace(spark, folder, "catalog", "listing_versions", version)
+    name = write_stored_table(merged, schema, f"listing_v{version}", path)
+    point_view(spark, schema, "listing_current", name)
+    return spark.read.schema(merged.schema).parquet(path)
+
+
+def listing_price_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder, ["listing", "calendar_day"])
+    return estimates.listing_price_estimates(t["listing"], t["calendar_day"])
+
+
 def host_listing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Reported listings per host against the warehouse's own listings, by host key."""
     t = read_tables(spark, folder, ["host", "listing"])

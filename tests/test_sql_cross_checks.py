@@ -25,6 +25,9 @@ JOBS = {
     "daily_availability": warehouse.daily_availability,
     "stale_calendar_rows": warehouse.stale_calendar_rows,
     "listing_calendar_coverage": warehouse.listing_calendar_coverage,
+    "bookable_stays": warehouse.bookable_stays,
+    "warehouse_cleanup": warehouse.warehouse_cleanup,
+    "listing_snapshot_merge": warehouse.listing_snapshot_merge,
     "review_counts": warehouse.review_counts,
     "review_dedup": warehouse.review_dedup,
     "monthly_reviews": warehouse.monthly_reviews,
