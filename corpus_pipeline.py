@@ -46,7 +46,10 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token pieces with their ids, packed into sequences of 4096 tokens."""
-    pieces = packing.token_pieces(docs, read_tokenizer("word_bpe_49k.json"), capacity=4096, end_id=1, with_ids=True)
+    # fewer known words than by default, as the ids themselves take memory here
+    pieces = packing.token_pieces(
+        docs, read_tokenizer("word_bpe_49k.json"), capacity=4096, end_id=1, with_ids=True, known_pieces=100_000
+    )
     return packing.pack_pieces(stored(pieces, "pieces"), capacity=4096)
 
 

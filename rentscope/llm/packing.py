@@ -126,7 +126,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int, steps: int = 1000)
 
 def token_pieces(
     docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, doc_id: str = "doc_id",
-    text: str = "text", with_ids: bool = False,
+    text: str = "text", with_ids: bool = False, known_pieces: int = 250_000,
 ) -> DataFrame:
     """Documents as pieces of at most ``capacity`` ids; ``ids`` are little-endian 32-bit."""
     bound_batches(docs.sparkSession)
@@ -138,7 +138,7 @@ def token_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(tokenizer)
+        own = encoder(tokenizer, known_pieces)
         for batch in batches:
             row, piece, start, length, check, kept = [], [], [], [], [], []
             for i, value in enumerate(batch["text"].to_pylist()):

@@ -61,7 +61,7 @@ class Known(dict):
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids."""
 
-    def __init__(self, definition: str, known_pieces: int = 100_000):
+    def __init__(self, definition: str, known_pieces: int = 250_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         kind = _pipeline(json.loads(definition))
@@ -109,12 +109,16 @@ def _pipeline(definition: dict) -> str | None:
     return None
 
 
-_ENCODERS: dict[str, Encoder] = {}
+_ENCODERS: dict[tuple[str, int], Encoder] = {}
 
 
-def encoder(definition: str) -> Encoder:
-    """The encoder of this Python worker, kept with its known words from task to task."""
-    if definition not in _ENCODERS:
+def encoder(definition: str, known_pieces: int = 250_000) -> Encoder:
+    """The encoder of this Python worker, kept with its known words from task to task.
+
+    Varied text encodes faster with more ``known_pieces``; 250,000 take about 150 MB.
+    """
+    key = (definition, known_pieces)
+    if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[definition] = Encoder(definition)
-    return _ENCODERS[definition]
+        _ENCODERS[key] = Encoder(definition, known_pieces)
+    return _ENCODERS[key]
