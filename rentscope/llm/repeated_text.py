@@ -8,7 +8,9 @@ smallest hash. Equal strings have equal anchors, so only texts around equal anch
 2. Where different stretches share an anchor, their texts meet in one task. They are cut where any
    two of them part, which leaves a few symbols each, and a suffix array over these symbols gives
    the longest match from every cut, in bytes.
-3. The documents take their repeated spans out.
+3. An anchor with more than ``CROWD`` different stretches, as at the ends of a passage that many
+   documents share, is too much for one task. Spark counts the hashes of all strings around it instead.
+4. The documents take their repeated spans out.
 
 Null texts count as empty. Texts shorter than ``length`` stay whole. Repeated rows repeat each
 other. Rows are matched by id and text, so repeated or null ids do no harm.
@@ -29,6 +31,8 @@ from rentscope.llm.near_duplicates import INVERSES, POWERS, SLICE, mixed
 from rentscope.llm.suffix_order import longest_matches
 
 GRAM = 50
+#: So many different stretches around one anchor are compared in one task.
+CROWD = 2000
 KEY = ["doc_id", "text_hash"]
 ANCHORS = "doc_id long, text_hash long, anchor long, stretch long, start long, ahead int, size int"
 
@@ -53,7 +57,7 @@ def anchors_of(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield grams[least[start]], whole, start + at, least[start] - start, end - start
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, crowd: int = CROWD) -> DataFrame:
     """Spans of repeated text in ``docs`` (doc_id, text_hash, text): KEY, start, end."""
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,6 +102,11 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     around = texts.join(wanted, met).select(*KEY, "text", "wanted").mapInArrow(
         read_texts, "doc_id long, text_hash long, anchor long, start long, ahead long, text binary"
     )
+    crowded = stored(open_stretches.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "crowded")
+    if not crowded.isEmpty():
+        around = stored(around, "stretches")
+        whole = whole.union(_counted_matches(around.join(crowded, "anchor", "left_semi"), length))
+        around = around.join(crowded, "anchor", "left_anti")
     groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), open_stretches.count() // 10_000)
     partial = around.groupBy(F.pmod("anchor", F.lit(groups))).applyInPandas(
         lambda rows: _matches(rows, length), "doc_id long, text_hash long, start long, end long"
@@ -105,6 +114,36 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     return whole.union(partial)
 
 
+def _counted_matches(around: DataFrame, length: int) -> DataFrame:
+    """Repeated spans among stretches that share anchors, by the number of equal hashes."""
+
+    def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = column_bytes(batch["text"])
+            counts = np.array([len(text) - length + 1 for text in texts], np.int64)
+            if not len(counts):
+                continue
+            hashes = np.concatenate([_string_hashes(text, length) for text in texts])
+            row = np.repeat(np.arange(len(texts)), counts)
+            offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            start = batch["start"].to_numpy()[row] + offset
+            columns = [batch[c].take(pa.array(row)) for c in (*KEY, "anchor")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(start), pa.array(hashes.view(np.int64))], [*KEY, "anchor", "start", "string"])
+
+    strings = around.select(*KEY, "anchor", "start", "text").mapInArrow(
+        list_strings, "doc_id long, text_hash long, anchor long, start long, string long"
+    )
+    repeated = stored(strings.groupBy("anchor", "string").count().where("count > 1").drop("count"), "strings")
+    return strings.join(repeated, ["anchor", "string"], "left_semi").select(*KEY, "start", (F.col("start") + length).alias("end"))
+
+
+def _string_hashes(text: bytes, length: int) -> np.ndarray:
+    """Hashes of all strings of ``length`` bytes in a text."""
+    total = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum((np.frombuffer(text, np.uint8) + np.uint64(1)) * POWERS[: len(text)], out=total[1:])
+    return mixed((total[length:] - total[:-length]) * INVERSES[: len(text) - length + 1])
+
+
 def _matches(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Repeated spans among stretches of text that share anchors."""
     rows = rows.drop_duplicates([*KEY, "start"]).sort_values("anchor", kind="stable")
@@ -159,11 +198,16 @@ def _common(a: bytes, b: bytes) -> int:
     return n - (differ.bit_length() + 7) // 8
 
 
-def remove_repeated_text(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of ``docs``: doc_id, n_bytes, n_removed, n_spans, and the bytes that are left."""
+def remove_repeated_text(
+    docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text", crowd: int = CROWD
+) -> DataFrame:
+    """Per row of ``docs``: doc_id, n_bytes, n_removed, n_spans, and the bytes that are left.
+
+    More than ``crowd`` different stretches of text around one anchor are spread over many tasks.
+    """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    spans = repeated_spans(rows, length).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(rows, length, crowd).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     spans = spans.withColumnsRenamed({"doc_id": "span_id", "text_hash": "span_hash"})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

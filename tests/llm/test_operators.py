@@ -164,7 +164,8 @@ def test_suffix_arrays_are_sorted():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_text_matches_brute_force(texts, docs, empty):
+@pytest.mark.parametrize("crowd", [2000, 4, 1])
+def test_repeated_text_matches_brute_force(texts, docs, empty, crowd):
     seen, want = {}, {}
     for _, t in texts:
         data = (t or "").encode()
@@ -177,7 +178,7 @@ def test_repeated_text_matches_brute_force(texts, docs, empty):
             if seen[data[k : k + 200]] > 1:
                 gone[k : k + 200] = True
         want[i] = bytes(b for b, g in zip(data, gone) if not g)
-    assert {r["doc_id"]: bytes(r["kept"]) for r in repeated_text.remove_repeated_text(docs).collect()} == want
+    assert {r["doc_id"]: bytes(r["kept"]) for r in repeated_text.remove_repeated_text(docs, crowd=crowd).collect()} == want
     assert repeated_text.remove_repeated_text(empty).count() == 0
 
 
