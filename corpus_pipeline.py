@@ -23,9 +23,10 @@ def _as_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without any letter."""
+    """Drop documents without any letter; without labels to learn from, all others stay as well."""
     model = languages.train(docs)
-    return languages.identify(docs, model).where(F.col("lang_pred") != languages.UNKNOWN).select(docs.columns)
+    known = (F.col("lang_pred") != languages.UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    return languages.identify(docs, model).where(known).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

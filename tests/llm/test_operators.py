@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rentscope.llm import (
     decontamination, languages, licences, near_duplicates, packing, personal_data, repeated_text, sharding,
     token_files, top_scores,
@@ -141,6 +142,14 @@ def test_languages_are_told_apart(spark, docs, empty):
     assert {r["lang_pred"] for r in languages.identify(docs, nothing).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_stay_without_known_languages(spark, texts, label):
+    rows = [(i, t, label) for i, t in [*texts, (100, "12 — 34"), (101, "你好")]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, t, _ in rows if any(map(str.isalpha, t or ""))]
+
+
 def test_top_scores_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(size=10).tolist()) for i in range(80)]
