@@ -245,6 +245,21 @@ def test_licence_notices_are_found(spark, docs, empty):
     assert licences.scan_licences(empty).count() == 0
 
 
+def test_licences_are_found_across_lines(spark, texts):
+    prose = texts[-1][1]
+    header = licences.TEMPLATES["gpl-3.0-header"].split()
+    wrapped = "\n".join(" * " + " ".join(header[i : i + 9]) for i in range(0, len(header), 9))
+    mit, gpl = (licences.known_templates()[f"{name}-text"] for name in ("mit", "gpl-3.0"))
+    terms = gpl[: gpl.index("END OF TERMS")]  # a notice follows
+    rows = [
+        f"{prose}\n{wrapped}\n{prose}", f"{prose} Released under the MIT License. {prose}", f"The MIT License\n\n{mit}\n{prose}",
+        f"{prose}\n{terms}", "-" * 5000 + "Released under the MIT License.", f"{wrapped}\n{prose}\n{wrapped}",
+    ]
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["licence"] for r in found] == ["gpl-3.0-header", "mit", "mit-grant", "gpl-3.0-text", "mit", "gpl-3.0-header"]
+    assert [found[i]["licence_passages"] for i in (0, 1, 4, 5)] == [1, 1, 1, 2]
+
+
 def test_shards_balance_bytes_and_keep_copies_together(texts, docs, empty):
     rows = sharding.shard_documents(docs.where("doc_id < 27"), shards=3).collect()
     of = {r["doc_id"]: r["shard"] for r in rows}
