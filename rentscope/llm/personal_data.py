@@ -6,9 +6,9 @@ digits form a graph with the label before them ("account: X-1234567"). Over a fe
 is trusted as far as its values are known to be personal, and a value as far as its most trusted
 label. Labels that end up trusted by enough seeds mark further values, of kind ``id``.
 
-All of it is DataFrame expressions. Only labels with at least a ten-thousandth of all seeds are
-trusted, so at most 10,000 labels return to the driver. Null texts count as empty; repeated rows get
-the same spans. Input columns named ``spans`` are replaced.
+All of it is DataFrame expressions. Trusted labels stay in a table and reach the documents by a hash
+of the text. Null texts count as empty; repeated rows get the same spans. Input columns named
+``spans`` are replaced.
 """
 
 from __future__ import annotations
@@ -99,28 +99,31 @@ def labelled_values(text: Column, base: Column) -> Column:
     return F.transform(_found(text, LABELLED, "[0-9]", "id", len(PATTERNS)), read)
 
 
-def trusted_labels(docs: DataFrame, text: str = "text", rounds: int = 3, trust: float = 0.8, seeds: int = 5) -> list[str]:
-    """Labels whose values are personal with a confidence of ``trust`` or more.
+def trusted_labels(docs: DataFrame, text: str = "text", rounds: int = 3, trust: float = 0.8, seeds: int = 5) -> DataFrame:
+    """Labels whose values are personal with a confidence of ``trust`` or more: text_hash, labels.
 
-    A label needs ``seeds`` different known values, and a ten-thousandth of all of them.
+    A label needs ``seeds`` different known values. Only texts in which a trusted label stands
+    before an unknown value have a row.
     """
     rows = docs.select(F.col(text).cast("string").alias("text")).where(F.col("text").rlike("[0-9]"))
     rows = rows.withColumn("base", base_spans(F.col("text")))
-    graph = stored(
-        rows.select(F.explode(labelled_values(F.col("text"), F.col("base"))).alias("v"))
-        .groupBy("v.label", "v.value").agg(F.max("v.known").alias("seed")),
+    places = stored(
+        rows.select(F.xxhash64("text").alias("text_hash"), F.explode(labelled_values(F.col("text"), F.col("base"))).alias("v"))
+        .select("text_hash", "v.label", "v.value", "v.known"),
         "labelled",
     )
-    total = graph.where("seed").count()
+    graph = stored(places.groupBy("label", "value").agg(F.max("known").alias("seed")), "labels")
     scored = graph.withColumn("score", F.col("seed").cast("double"))
     for _ in range(rounds):
         labels = scored.groupBy("label").agg(F.avg("score").alias("trust"), F.count_if("seed").alias("seeds"))
-        supported = labels.where(F.col("seeds") >= max(seeds, total / 10_000))
+        supported = labels.where(F.col("seeds") >= seeds)
         values = graph.join(supported, "label").groupBy("value").agg(F.max("trust").alias("trust"))
         scored = graph.join(values, "value", "left").withColumn(
             "score", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))
         ).drop("trust")
-    return sorted(r["label"] for r in supported.where(F.col("trust") >= trust).select("label").collect())
+    trusted = stored(supported.where(F.col("trust") >= trust).select("label"), "trusted")
+    marked = places.where("not known").join(trusted, "label").groupBy("text_hash").agg(F.collect_set("label").alias("labels"))
+    return stored(marked, "marked")
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", **options) -> DataFrame:
@@ -128,15 +131,17 @@ def find_personal_data(docs: DataFrame, text: str = "text", **options) -> DataFr
     labels = trusted_labels(docs, text, **options)
     rows = without(docs, "spans")
     content = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    rows = rows.withColumn("spans", base_spans(content))
-    if not labels:
-        return rows
-    trusted = F.array(*map(F.lit, labels))
-    marked = F.filter(labelled_values(content, F.col("spans")), lambda v: ~v["known"] & F.array_contains(trusted, v["label"]))
+    if labels.isEmpty():
+        return rows.withColumn("spans", base_spans(content))
+    # texts with equal hashes share their labels, which does no harm: all of them are trusted
+    labels = labels.withColumnsRenamed({"text_hash": "_text_hash", "labels": "_labels"})
+    rows = rows.join(labels, F.xxhash64(content) == F.col("_text_hash"), "left").withColumn("spans", base_spans(content))
+    marked = F.filter(labelled_values(content, F.col("spans")), lambda v: ~v["known"] & F.array_contains("_labels", v["label"]))
     added = F.transform(marked, lambda v: F.struct(
         v["start"].alias("start"), F.lit(len(PATTERNS)).alias("place"), v["end"].alias("end"), F.lit("id").alias("kind"), v["value"].alias("value")
     ))
-    return rows.withColumn("spans", F.sort_array(F.concat("spans", added)))
+    spans = F.when(F.col("_labels").isNotNull(), F.sort_array(F.concat("spans", added))).otherwise(F.col("spans"))
+    return rows.withColumn("spans", spans).drop("_text_hash", "_labels")
 
 
 def redact(docs: DataFrame, text: str = "text", **options) -> DataFrame:

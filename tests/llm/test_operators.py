@@ -237,6 +237,15 @@ def test_trusted_labels_find_unseen_values(spark):
     assert [(s["kind"], s["value"]) for s in found.first()["spans"]] == [("id", "QX-77812-b")]
 
 
+def test_rare_labels_are_trusted_in_large_tables(spark):
+    # invented addresses; the rare label has six of 70,000 known values
+    many = spark.range(70_000).selectExpr("id doc_id", "concat('Write to account: user', id, '@mail.example now') text")
+    few = [(-i, f"Member: m{i}@mail.example") for i in range(1, 7)] + [(-99, "Member: QX-77812-b")] * 2
+    docs = many.union(spark.createDataFrame(few, "doc_id long, text string"))
+    found = personal_data.find_personal_data(docs).where("doc_id = -99").collect()
+    assert [[(s["kind"], s["value"]) for s in r["spans"]] for r in found] == [[("id", "QX-77812-b")]] * 2
+
+
 def test_licence_notices_are_found(spark, docs, empty):
     lines = ["Some words.\nReleased under the MIT license\nMore words.", "LICENSED under the Apache License, version 2.0!", "A licence to drive."]
     found = licences.scan_licences(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).orderBy("doc_id")
