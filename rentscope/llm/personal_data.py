@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card numbers and phone numbers are found by patt
 (parts up to 255, Luhn digit, number of digits). They are also the seeds of a bootstrap: values with
 digits form a graph with the label before them ("account: X-1234567"). Over a few rounds a label
 is trusted as far as its values are known to be personal, and a value as far as its most trusted
-label. Labels that end up trusted by enough seeds mark further values, of kind ``id``.
+label. Values that reach enough trust support further labels, as seeds do. Labels that end up trusted
+mark further values, of kind ``id``.
 
 All of it is DataFrame expressions. Trusted labels stay in a table and reach the documents by a hash
 of the text. Null texts count as empty; repeated rows get the same spans. Input columns named
@@ -102,7 +103,7 @@ def labelled_values(text: Column, base: Column) -> Column:
 def trusted_labels(docs: DataFrame, text: str = "text", rounds: int = 3, trust: float = 0.8, seeds: int = 5) -> DataFrame:
     """Labels whose values are personal with a confidence of ``trust`` or more: text_hash, labels.
 
-    A label needs ``seeds`` different known values. Only texts in which a trusted label stands
+    A label needs ``seeds`` different values that are known or were trusted a round before. Only texts in which a trusted label stands
     before an unknown value have a row.
     """
     rows = docs.select(F.col(text).cast("string").alias("text")).where(F.col("text").rlike("[0-9]"))
@@ -115,7 +116,7 @@ def trusted_labels(docs: DataFrame, text: str = "text", rounds: int = 3, trust:
     graph = stored(places.groupBy("label", "value").agg(F.max("known").alias("seed")), "labels")
     scored = graph.withColumn("score", F.col("seed").cast("double"))
     for _ in range(rounds):
-        labels = scored.groupBy("label").agg(F.avg("score").alias("trust"), F.count_if("seed").alias("seeds"))
+        labels = scored.groupBy("label").agg(F.avg("score").alias("trust"), F.count_if(F.col("score") >= trust).alias("seeds"))
         supported = labels.where(F.col("seeds") >= seeds)
         values = graph.join(supported, "label").groupBy("value").agg(F.max("trust").alias("trust"))
         scored = graph.join(values, "value", "left").withColumn(

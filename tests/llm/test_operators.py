@@ -237,6 +237,14 @@ def test_trusted_labels_find_unseen_values(spark):
     assert [(s["kind"], s["value"]) for s in found.first()["spans"]] == [("id", "QX-77812-b")]
 
 
+def test_trusted_values_support_further_labels(spark):
+    # invented accounts and passports: no pattern knows a passport, but some stand after a trusted label too
+    lines = [f"account: user{i}@mail.example" for i in range(30)] + [f"{label} K123456{i}" for i in range(6) for label in ("account:", "passport")]
+    rows = [*enumerate(lines), (99, "passport Z7654321")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 99")
+    assert [(s["kind"], s["value"]) for s in found.first()["spans"]] == [("id", "Z7654321")]
+
+
 def test_rare_labels_are_trusted_in_large_tables(spark):
     # invented addresses; the rare label has six of 70,000 known values
     many = spark.range(70_000).selectExpr("id doc_id", "concat('Write to account: user', id, '@mail.example now') text")
