@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm import decontamination as passages
-from rentscope.llm import languages, licences, near_duplicates, packing, personal_data, repeated_text, sharding, token_files, top_scores
+from rentscope.llm import importance, languages, licences, near_duplicates, packing, personal_data, repeated_text, sharding, token_files, top_scores
 from rentscope.llm.batches import new_folder, stored
 from rentscope.llm.tokens import read_tokenizer
 
@@ -102,3 +102,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(written(F.filter("spans", lambda s: s["kind"] != "id")).cast("binary"), 256).alias("base_sha256"),
         written("spans").alias("spans"),
     )
+
+
+def importance_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents of 20 words and more, drawn to read like the benchmark texts."""
+    docs, target = (table(spark, folder, name) for name in ("documents", "benchmark"))
+    return importance.resample(docs, target, percent=10, min_words=20)
