@@ -15,6 +15,7 @@ fingerprints.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -59,28 +60,35 @@ def _smallest(hashes: Column) -> Column:
 
 def _packed(smallest: Column) -> Column:
     """``BITS`` bits of every bin, after empty bins have borrowed."""
-    low, filled = (1 << BITS) - 1, lambda h: h.bitwiseAND(F.lit(REST)) != REST
+    low = (1 << BITS) - 1
+    filled = lambda h: h.bitwiseAND(F.lit(REST)) != REST
     lent = lambda h, i: F.xxhash64(h, i).bitwiseAND(F.lit(low))  # differs from bin to bin
 
-    def borrowed(i: Column) -> Column:
-        attempts = lambda order: F.coalesce(*(
-            bound(F.get(smallest, F.shiftrightunsigned(order, 8 * t).bitwiseAND(F.lit(BINS - 1)).cast("int")),
-                  lambda h: F.when(filled(h), lent(h, i)))
-            for t in range(TRIES)
-        ), last)
-        # so few are filled that all are compared: the first in the order has the smallest hash
-        turn = lambda h: F.xxhash64(i, F.shiftright(h, 56)).bitwiseAND(F.lit(~low)).bitwiseOR(lent(h, i))
-        last = F.array_min(F.transform(F.filter(smallest, filled), turn)).bitwiseAND(F.lit(low))
-        return bound(F.xxhash64(i), attempts)
-
-    bits = F.transform(smallest, lambda h, i: F.when(filled(h), h.bitwiseAND(F.lit(low))).otherwise(borrowed(i)))
+    def bits(held: Column, all_held: Column) -> Column:
+        # where few are filled, all are compared: the first in the order has the smallest hash
+        turn = lambda i: lambda h: F.xxhash64(i, F.shiftright(h, 56)).bitwiseAND(F.lit(~low)).bitwiseOR(lent(h, i))
+        rest = lambda i: F.array_min(F.transform(all_held, turn(i))).bitwiseAND(F.lit(low))
+        tried = lambda i: F.coalesce(*(F.get(held, F.get(order, i)) for order in orders))
+        return F.transform(held, lambda h, i: F.coalesce(h.bitwiseAND(F.lit(low)), lent_or_null(tried(i), i), rest(i)))
+
+    # xxhash64 skips nulls, so an attempt that failed is told by its value
+    lent_or_null = lambda h, i: bound(h, lambda h: F.when(h.isNotNull(), lent(h, i)))
+    orders = [F.array(*map(F.lit, order)) for order in _orders()]
+    both = F.struct(
+        F.transform(smallest, lambda h: F.when(filled(h), h)).alias("held"), F.filter(smallest, filled).alias("all_held")
+    )
     add = lambda done, b: F.shiftleft(done, BITS).bitwiseOR(b)
-    return bound(bits, lambda all_bits: F.transform(
+    return bound(bound(both, lambda x: bits(x["held"], x["all_held"])), lambda all_bits: F.transform(
         F.sequence(F.lit(0), F.lit(BINS // PER_LONG - 1)),
         lambda k: F.aggregate(F.slice(all_bits, k * PER_LONG + 1, PER_LONG), F.lit(0).cast("long"), add),
     ))
 
 
+def _orders() -> list[list[int]]:
+    """The first ``TRIES`` bins that each bin tries to borrow from."""
+    return [[zlib.crc32(b"%d %d" % (attempt, b)) % BINS for b in range(BINS)] for attempt in range(TRIES)]
+
+
 def likeness(a: Column, b: Column) -> Column:
     """The estimated share of word runs that two texts have in common, from 0 to 1."""
     ones = sum(1 << (BITS * k) for k in range(PER_LONG))
