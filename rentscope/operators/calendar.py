@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.rounding import exact_ratio_sql
+from rentscope.schemas import CALENDAR_DAY
+from rentscope.sources.versioned import VersionedTable
 
 # Trailing window length in days before the anchor; the window holds this many + 1 dates.
 TRAILING_DAYS = 30
@@ -194,50 +196,27 @@ def dedupe_listing_days(calendar: DataFrame) -> DataFrame:
     )
 
 
-def upsert_calendar(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Merge newly scraped rows into a one-row-per-listing-day table; new rows win.
+def merge_calendar_into(updates: DataFrame, table: VersionedTable) -> DataFrame:
+    """Upsert ``updates`` into ``table``, which holds one row per listing and day in monthly parts.
 
-    Only listing-days present in ``updates`` change. Written with dynamic partition
-    overwrite on a date-partitioned table, only the touched partitions are rewritten.
+    Newly scraped days replace stored ones. Only months that receive rows are read, and written
+    anew beside the old ones, so results read earlier keep their files. Rows are
+    range-partitioned by month and listing before the write, so a month is spread over many
+    tasks while each task writes files of few months, sorted by listing for tight parquet
+    statistics.
     """
-    fresh = dedupe_listing_days(updates)
-    if current is None:
-        return fresh
-    kept = current.join(fresh.select("listing_id", "date"), ["listing_id", "date"], "left_anti")
-    return kept.unionByName(fresh.select(*current.columns))
-
-
-def merge_calendar_into(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
-    """Upsert ``updates`` into the month-partitioned calendar table at ``path``.
-
-    Only months that receive rows are read and rewritten; the merged months are
-    staged to the shared checkpoint folder first, because a partition cannot be
-    overwritten while it is being read. Rows are range-partitioned by month and
-    listing before the write, so a month is spread over many tasks while each task
-    writes files of few months, sorted by listing for tight parquet statistics.
-    """
-    month = F.date_format("date", "yyyy-MM").alias("month")
-    fresh = dedupe_listing_days(updates).select("listing_id", "date", "available", "price", month)
-    try:
-        current = spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        current = None
-    if current is None:
-        merged = fresh
-    else:
-        # a few month names, given as literals so that only their folders are read
-        touched = [row["month"] for row in fresh.select("month").distinct().collect()]
-        old = current.where(F.col("month").isin(touched))
+    fresh = dedupe_listing_days(updates).select(*CALENDAR_DAY.names)
+    month = F.date_format("date", "yyyy-MM")
+    before = table.current()
+    if before.parts:
+        # a few month names, told by the dates alone
+        touched = [row[0] for row in updates.select(month).distinct().collect()]
+        old = table.read(CALENDAR_DAY, touched, before)
         kept = old.join(fresh.select("listing_id", "date"), ["listing_id", "date"], "left_anti")
-        merged = kept.unionByName(fresh.select(*kept.columns)).checkpoint()
-    (
-        merged.repartitionByRange("month", "listing_id")
+        fresh = kept.unionByName(fresh)
+    rows = (
+        fresh.withColumn("month", month)
+        .repartitionByRange("month", "listing_id")
         .sortWithinPartitions("month", "listing_id", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
     )
-    return spark.read.parquet(path).select("listing_id", "date", "available", "price")
+    return table.read(CALENDAR_DAY, manifest=table.commit(before, table.write(rows, "month")))

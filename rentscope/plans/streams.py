@@ -64,7 +64,6 @@ def calendar_rates_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def ops_summary_continuous(spark: SparkSession, folder: str) -> DataFrame:
     target, checkpoint = _paths(spark, folder, "ops_summary")
-    state = workspace(spark, folder, "streams", "ops_summary", "state")
 
     def lookups():
         t = read_tables(spark, folder, ["listing", "neighbourhood"])
@@ -75,7 +74,6 @@ def ops_summary_continuous(spark: SparkSession, folder: str) -> DataFrame:
         _table_stream(spark, folder, "calendar_day"),
         _table_stream(spark, folder, "review"),
         lookups,
-        state,
         target,
         checkpoint,
     )

@@ -15,6 +15,7 @@ from rentscope.session import schema_name, workspace
 from rentscope.sources import read_table, read_tables
 from rentscope.sources.stored import ensure_schema, point_view, write_stored_table
 from rentscope.sources.tables import table_path
+from rentscope.sources.versioned import VersionedTable
 
 WAREHOUSE = ("listing", "neighbourhood", "calendar_day", "review")
 
@@ -58,8 +59,8 @@ def bookable_stays(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the scraped calendar into the workspace's one-row-per-listing-day table."""
-    path = workspace(spark, folder, "calendar_merged")
-    return cal.merge_calendar_into(spark, read_table(spark, folder, "calendar_day"), path)
+    table = VersionedTable(spark, workspace(spark, folder, "calendar_merged"))
+    return cal.merge_calendar_into(read_table(spark, folder, "calendar_day"), table)
 
 
 def review_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,16 +132,21 @@ def card_availability(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows the summary's joins drop, after writing them to quarantine.
 
-    Dropped rows go to one quarantine table per source, in a partition for each reason;
-    the counts are then read from the written tables.
+    Dropped rows go to one quarantine table per source, as a part for each reason; a later
+    run replaces them. The counts are read from the written tables.
     """
     t = _warehouse(spark, folder)
     groups = quality.orphan_rows(t["listing"], t["neighbourhood"], t["calendar_day"], t["review"])
     written = {}
-    for (table, reason), df in groups.items():
-        path = workspace(spark, folder, "quarantine", table)
-        df.write.mode("overwrite").parquet(f"{path}/reason={reason}")
-        written[(table, reason)] = spark.read.parquet(f"{path}/reason={reason}")
+    for source in dict.fromkeys(table for table, _ in groups):
+        quarantine = VersionedTable(spark, workspace(spark, folder, "quarantine", source))
+        parts = {}
+        for (table, reason), rows in groups.items():
+            if table == source:
+                parts |= quarantine.write_part(rows, reason)
+        manifest = quarantine.commit(quarantine.current(), parts)
+        for reason in parts:
+            written[(source, reason)] = quarantine.read(t[source].schema, [reason], manifest)
     return quality.count_orphans(written)
 
 

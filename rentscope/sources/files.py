@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -30,10 +31,37 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in store.listStatus(place) if s.isDirectory())
 
 
-def has_files(spark: SparkSession, path: str) -> bool:
-    """Whether Parquet files lie right under ``path``."""
+def names_under(spark: SparkSession, path: str) -> list[str]:
+    """Names of everything right under ``path``; none if it doesn't exist."""
     store, place = _open(spark, path)
-    return store.exists(place) and any(s.getPath().getName().endswith(".parquet") and s.isFile() for s in store.listStatus(place))
+    return [s.getPath().getName() for s in store.listStatus(place)] if store.exists(place) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    store, place = _open(spark, path)
+    stream = store.open(place)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears whole; an existing one is refused."""
+    store, place = _open(spark, path)
+    draft = place.suffix(f".{uuid.uuid4().hex}.tmp")
+    stream = store.create(draft, False)
+    stream.write(text.encode("utf-8"))
+    stream.close()
+    if store.exists(place) or not store.rename(draft, place):
+        store.delete(draft, False)
+        raise FileExistsError(f"another writer has made {path}")
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has made itself."""
+    store, place = _open(spark, path)
+    store.delete(place, True)
 
 
 def state_of(spark: SparkSession, paths: list[str]) -> str:

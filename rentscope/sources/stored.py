@@ -52,7 +52,3 @@ def point_view(spark: SparkSession, schema: str, view: str, target: str) -> str:
     name = f"`{schema}`.`{view}`"
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {target}")
     return name
-
-
-def table_exists(spark: SparkSession, schema: str, table: str) -> bool:
-    return spark.catalog.tableExists(f"{schema}.{table}")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentscope.streaming.common import overwrite_with_batch, read_result, run_until_caught_up
+from rentscope.sources.versioned import VersionedTable
+from rentscope.streaming.common import replace_with_batch, run_until_caught_up
 
 CALENDAR_RATES = T.StructType(
     [T.StructField("listing_id", T.LongType()), T.StructField("availability_365_rate", T.DoubleType())]
@@ -24,6 +25,6 @@ def calendar_rates_stream(spark: SparkSession, calendar: DataFrame, target: str,
         .cast("double")
         .alias("availability_365_rate")
     )
-    writer = rates.writeStream.outputMode("complete").foreachBatch(overwrite_with_batch(target))
-    run_until_caught_up(writer, checkpoint)
-    return read_result(spark, target, CALENDAR_RATES)
+    table = VersionedTable(spark, target)
+    run_until_caught_up(rates.writeStream.outputMode("complete").foreachBatch(replace_with_batch(table)), checkpoint)
+    return table.read(CALENDAR_RATES)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from rentscope.sources.versioned import VersionedTable
+
 
 def read_stream(
     spark: SparkSession,
@@ -30,15 +31,23 @@ def read_stream(
     return reader.load(folder)
 
 
-def overwrite_with_batch(path: str) -> Callable[[DataFrame, int], None]:
-    """A batch sink that replaces the table at ``path`` with the batch.
+RESULT = "result"
+
+
+def stream_batch(batch: DataFrame, batch_id: int) -> tuple[str, int]:
+    """Names a batch: the stream, which keeps its id over restarts, and the batch's number."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id
+
 
-    With complete output every batch holds the whole result, so rerunning a batch
-    after a failure writes the same table again.
+def replace_with_batch(table: VersionedTable) -> Callable[[DataFrame, int], None]:
+    """A batch sink that makes the batch the table's whole content.
+
+    With complete output every batch holds the whole result, so rerunning a batch after a failure
+    gives the same table again. Readers always meet a finished result.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        table.commit(table.current(), table.write_part(batch, RESULT), stream_batch(batch, batch_id))
 
     return write
 
@@ -50,13 +59,3 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream failed: {error}")
-
-
-def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table a stream wrote, or an empty one before its first batch."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise

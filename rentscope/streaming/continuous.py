@@ -10,15 +10,15 @@ tables and publishes a new summary:
   seen so far) never moves back, so days that fall out of the window can never
   re-enter it and are dropped from the state.
 
-Every batch writes its state and summary as a new version folder named by the batch
-id and reads only older versions, so a batch rerun after a failure replaces its own
-half-written output and nothing is counted twice. The state grows with the number
-of listings (times 31 days), not with the calendar's history.
+State and summary are parts of one versioned table. A batch writes both anew and commits
+them together with its number, so one that is run again after a failure counts nothing
+twice, and readers always meet a finished summary. Older versions go as the stream moves
+on. So the state grows with the number of listings (times 31 days), not with the
+calendar's history or the number of batches.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +27,8 @@ from pyspark.sql import types as T
 
 from rentscope.operators.calendar import TRAILING_DAYS
 from rentscope.operators.ops import largest_first_small, ops_summary
-from rentscope.streaming.common import read_result, run_until_caught_up
-
-# Folder of one version of a state or summary table: <table>/version=<batch id>/.
-VERSION_DIR = re.compile(r"/version=(\d+)/")
+from rentscope.sources.versioned import Manifest, VersionedTable
+from rentscope.streaming.common import run_until_caught_up, stream_batch
 
 TOTALS = T.StructType(
     [
@@ -38,7 +36,6 @@ TOTALS = T.StructType(
         T.StructField("rows_all", T.LongType()),
         T.StructField("available_all", T.LongType()),
         T.StructField("reviews", T.LongType()),
-        T.StructField("version", T.LongType()),
     ]
 )
 RECENT_DAYS = T.StructType(
@@ -49,7 +46,6 @@ RECENT_DAYS = T.StructType(
         T.StructField("available", T.LongType()),
         T.StructField("cents", T.LongType()),
         T.StructField("priced", T.LongType()),
-        T.StructField("version", T.LongType()),
     ]
 )
 SUMMARY = T.StructType(
@@ -63,7 +59,6 @@ SUMMARY = T.StructType(
         T.StructField("reviews_per_listing", T.DoubleType()),
         T.StructField("availability_30_rate", T.DoubleType()),
         T.StructField("availability_365_rate", T.DoubleType()),
-        T.StructField("version", T.LongType()),
     ]
 )
 
@@ -87,49 +82,28 @@ def deliveries(calendar: DataFrame, reviews: DataFrame) -> DataFrame:
     return cal.unionByName(rev)
 
 
-def _versions(df: DataFrame) -> list[int]:
-    """Version numbers of a version-partitioned table, from its file listing.
-
-    Reading the listing instead of aggregating the partition column keeps the cost of
-    finding a version independent of how many rows the older versions hold.
-    """
-    found = {int(m.group(1)) for m in (VERSION_DIR.search(f) for f in df.inputFiles()) if m}
-    return sorted(found)
-
-
-def _version(spark: SparkSession, path: str, schema: T.StructType, version: int | None) -> DataFrame:
-    table = read_result(spark, path, schema)
-    if version is None:
-        return table.where(F.lit(False)).drop("version")
-    return table.where(F.col("version") == version).drop("version")
-
-
-def _before(spark: SparkSession, path: str, schema: T.StructType, version: int) -> DataFrame:
-    """The newest version of a state table older than ``version``."""
-    older = [v for v in _versions(read_result(spark, path, schema)) if v < version]
-    return _version(spark, path, schema, older[-1] if older else None)
-
-
-def latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest version of a table written by :func:`summary_updater`."""
-    versions = _versions(read_result(spark, path, schema))
-    return _version(spark, path, schema, versions[-1] if versions else None)
-
-
 def summary_updater(
-    spark: SparkSession,
-    lookups: Callable[[], tuple[DataFrame, DataFrame]],
-    state: str,
-    target: str,
-    days: int = TRAILING_DAYS,
+    table: VersionedTable, lookups: Callable[[], tuple[DataFrame, DataFrame]], days: int = TRAILING_DAYS
 ) -> Callable[[DataFrame, int], None]:
     """The batch function: fold a batch into the state and publish a new summary.
 
     ``lookups`` returns the current listing and neighbourhood tables.
     """
-    totals_path, recent_path = f"{state}/totals", f"{state}/recent_days"
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        name, before = stream_batch(batch, batch_id), table.current()
+        done = before.batches.get(name[0], -1)
+        if done >= batch_id:
+            return
+        # a stream that starts afresh reads all deliveries again, so it starts without a state
+        state = before if done >= 0 else Manifest()
+        batch = batch.persist()
+        try:
+            _fold(batch, state, before, name)
+        finally:
+            batch.unpersist()
+
+    def _fold(batch: DataFrame, state: Manifest, before: Manifest, name: tuple[str, int]) -> None:
         is_calendar = F.col("kind") == "calendar"
         is_available = is_calendar & F.coalesce(F.col("available"), F.lit(False))
         batch_totals = batch.groupBy("listing_id").agg(
@@ -138,13 +112,16 @@ def summary_updater(
             F.count_if(F.col("kind") == "review").alias("reviews"),
         )
         totals = (
-            _before(spark, totals_path, TOTALS, batch_id)
+            table.read(TOTALS, ["totals"], state)
             .unionByName(batch_totals)
             .groupBy("listing_id")
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("rows_all", "available_all", "reviews")])
         )
+        days_before = table.read(RECENT_DAYS, ["recent_days"], state)
+        anchor = batch.where(is_calendar).select("date").union(days_before.select("date")).agg(F.max("date")).scalar()
+        in_window = F.col("date") >= F.date_sub(anchor, days)
         batch_days = (
-            batch.where(is_calendar)
+            batch.where(is_calendar & in_window)
             .groupBy("listing_id", "date")
             .agg(
                 F.count(F.lit(1)).alias("rows"),
@@ -153,20 +130,16 @@ def summary_updater(
                 F.count("cents").alias("priced"),
             )
         )
-        merged = (
-            _before(spark, recent_path, RECENT_DAYS, batch_id)
+        recent = (
+            days_before.where(in_window)
             .unionByName(batch_days)
             .groupBy("listing_id", "date")
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("rows", "available", "cents", "priced")])
         )
-        anchor = merged.agg(F.max("date")).scalar()
-        recent = merged.where(F.col("date") >= F.date_sub(anchor, days))
-        totals.write.mode("overwrite").parquet(f"{totals_path}/version={batch_id}")
-        recent.write.mode("overwrite").parquet(f"{recent_path}/version={batch_id}")
-
-        kept_totals = spark.read.parquet(f"{totals_path}/version={batch_id}")
-        kept_recent = spark.read.parquet(f"{recent_path}/version={batch_id}")
-        window = kept_recent.groupBy("listing_id").agg(
+        parts = table.write_part(totals, "totals") | table.write_part(recent, "recent_days")
+        written = Manifest(parts=parts)
+        kept_totals = table.read(TOTALS, ["totals"], written)
+        window = table.read(RECENT_DAYS, ["recent_days"], written).groupBy("listing_id").agg(
             F.sum("rows").alias("rows_window"),
             F.sum("available").alias("available_window"),
             F.sum("cents").alias("price_cents_window"),
@@ -178,7 +151,7 @@ def summary_updater(
         reviews = kept_totals.select("listing_id", F.col("reviews").alias("total_reviews"))
         listing, neighbourhood = lookups()
         summary = ops_summary(listing, neighbourhood, counters=counters, reviews_per_listing=reviews)
-        summary.write.mode("overwrite").parquet(f"{target}/version={batch_id}")
+        table.commit(before, parts | table.write_part(summary, "summary"), name)
 
     return update
 
@@ -188,11 +161,10 @@ def ops_summary_continuous(
     calendar: DataFrame,
     reviews: DataFrame,
     lookups: Callable[[], tuple[DataFrame, DataFrame]],
-    state: str,
     target: str,
     checkpoint: str,
 ) -> DataFrame:
     """Run the summary stream until it has caught up; return the published summary."""
-    writer = deliveries(calendar, reviews).writeStream.foreachBatch(summary_updater(spark, lookups, state, target))
-    run_until_caught_up(writer, checkpoint)
-    return largest_first_small(latest(spark, target, SUMMARY))
+    table = VersionedTable(spark, target)
+    run_until_caught_up(deliveries(calendar, reviews).writeStream.foreachBatch(summary_updater(table, lookups)), checkpoint)
+    return largest_first_small(table.read(SUMMARY, ["summary"]))

@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentscope import schemas
-from rentscope.sources.files import exists, has_files, subfolders
-from rentscope.streaming.common import overwrite_with_batch, read_result, run_until_caught_up
+from rentscope.sources.versioned import VersionedTable
+from rentscope.streaming.common import replace_with_batch, run_until_caught_up, stream_batch
+
+#: Reviews are stored in buckets of so many consecutive ids.
+BUCKET_IDS = 10_000_000
+#: A bucket in more folders than this is rewritten into one.
+BUCKET_FOLDERS = 8
 
 REVIEW_COUNTS = T.StructType(
     [T.StructField("listing_id", T.LongType()), T.StructField("total_reviews", T.LongType())]
@@ -32,9 +37,9 @@ MONTHLY_REVIEWS = T.StructType(
 
 
 def _complete(spark: SparkSession, result: DataFrame, target: str, checkpoint: str, schema) -> DataFrame:
-    writer = result.writeStream.outputMode("complete").foreachBatch(overwrite_with_batch(target))
-    run_until_caught_up(writer, checkpoint)
-    return read_result(spark, target, schema)
+    table = VersionedTable(spark, target)
+    run_until_caught_up(result.writeStream.outputMode("complete").foreachBatch(replace_with_batch(table)), checkpoint)
+    return table.read(schema)
 
 
 def review_counts_stream(spark: SparkSession, reviews: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -64,32 +69,35 @@ def monthly_reviews_stream(spark: SparkSession, reviews: DataFrame, target: str,
     return _complete(spark, counts, target, checkpoint, MONTHLY_REVIEWS)
 
 
-def review_upsert_stream(spark: SparkSession, reviews: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Store each review id once: the first delivery is appended, later copies are not.
+def review_upsert_stream(
+    spark: SparkSession, reviews: DataFrame, target: str, checkpoint: str, bucket_ids: int = BUCKET_IDS
+) -> DataFrame:
+    """Store each review id once: the first delivery is kept, later copies are not.
 
-    Every batch is compared with the ids that ``target`` holds, so a stream that starts
-    afresh over an existing target repeats and loses nothing. A batch writes a folder of
-    its own; one that ran to its end before a restart is not run again.
+    Sources number reviews as they are written, so a delivery mostly falls into the newest buckets
+    of ids. A batch is compared with the ids of the buckets it touches and adds a folder to each;
+    a bucket with many folders is rewritten into one. A finished batch is not run again, and a
+    stream that starts afresh over an existing table repeats and loses nothing.
     """
+    table = VersionedTable(spark, target)
+    bucket = F.floor(F.col("review_id") / bucket_ids).alias("bucket")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        folder = f"{target}/{query}-{batch_id}"
-        if exists(spark, f"{folder}/_SUCCESS"):
+        name, before = stream_batch(batch, batch_id), table.current()
+        if before.batches.get(name[0], -1) >= batch_id:
             return
-        stored = _stored_reviews(spark, target).select("review_id")
-        new = batch.dropDuplicates(["review_id"]).join(stored, "review_id", "left_anti")
-        new.select(*batch.columns).write.mode("overwrite").parquet(folder)
+        batch = batch.persist()
+        try:
+            touched = [str(row["bucket"]) for row in batch.select(bucket).distinct().collect()]
+            known = table.read(schemas.REVIEW, touched, before).select("review_id")
+            new = batch.dropDuplicates(["review_id"]).join(known, "review_id", "left_anti").select(*schemas.REVIEW.names)
+            crowded = [b for b in touched if len(before.parts.get(b, ())) >= BUCKET_FOLDERS]
+            rows = new.unionByName(table.read(schemas.REVIEW, crowded, before)) if crowded else new
+            added = table.write(rows.withColumn("bucket", bucket), "bucket")
+            kept = {b: [] if b in crowded else before.parts.get(b, []) for b in added}
+            table.commit(before, {b: kept[b] + folders for b, folders in added.items()}, name)
+        finally:
+            batch.unpersist()
 
     run_until_caught_up(reviews.writeStream.foreachBatch(merge), checkpoint)
-    return _stored_reviews(spark, target)
-
-
-def _stored_reviews(spark: SparkSession, target: str) -> DataFrame:
-    """Reviews of all finished batches, and of files that lie in ``target`` itself."""
-    batches = [f"{target}/{name}" for name in subfolders(spark, target)]
-    finished = [path for path in batches if exists(spark, f"{path}/_SUCCESS")]
-    own = [f"{target}/*.parquet"] if has_files(spark, target) else []
-    if not finished and not own:
-        return spark.createDataFrame([], schemas.REVIEW)
-    return spark.read.schema(schemas.REVIEW).parquet(*finished, *own)
+    return table.read(schemas.REVIEW)

@@ -96,7 +96,6 @@ def test_ops_summary_continuous(spark, tables):
             read_stream(spark, cal_in, schemas.CALENDAR_DAY, max_files_per_trigger=1),
             read_stream(spark, rev_in, schemas.REVIEW, max_files_per_trigger=1),
             lambda: (tables["listing"], tables["neighbourhood"]),
-            f"{base}/state",
             f"{base}/summary",
             f"{base}/ck",
         )
