@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentscope import schemas
+from rentscope.sources.footers import shared_columns
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -33,8 +34,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 # Flat snapshot exports. They are read with their file schema and cast by name, so the
-# snapshot job's input checks see a column a file lacks; a declared read schema would
-# stand in an all-NULL column for it.
+# snapshot job's input checks see a column that any file lacks; a declared read schema
+# would stand in NULL for it.
 EXPORTS = frozenset({"listings", "segments"})
 
 
@@ -49,33 +50,28 @@ def read_table(spark: SparkSession, folder: str, name: str, all_columns: bool |
     name (so any castable type is accepted, and absent ones stay absent) and keeps
     undeclared columns after them. It is the default for the flat exports in
     :data:`EXPORTS`; the personal-data screen asks for it to see every column.
+
+    A declared column counts only if every part file has it. Warehouse tables that lack
+    one are refused; exports are returned without it, for the input checks to name it.
+    A screen that asks for all columns also sees those of single files.
     """
     path = table_path(folder, name)
     schema = schemas.TABLES.get(name)
     if schema is None:
         return spark.read.parquet(path)
     if _infers(name, all_columns):
-        # files of one table may differ in their columns; all of them count
-        return conform(spark.read.option("mergeSchema", "true").parquet(path), schema)
-    _require_columns(spark, path, name, schema)
+        table = conform(spark.read.option("mergeSchema", "true").parquet(path), schema)
+        return table if all_columns else table.drop(*_missing(spark, path, schema))
+    missing = _missing(spark, path, schema)
+    if missing:
+        raise ValueError(f"table {name} at {path} lacks the columns {', '.join(missing)} in some or all files")
     return spark.read.schema(schema).parquet(path)
 
 
-_COMPLETE: set[str] = set()
-
-
-def _require_columns(spark: SparkSession, path: str, name: str, schema: T.StructType) -> None:
-    """Refuse a table without a declared column, which the reader would fill with NULL.
-
-    That reads a file footer, so each table is looked at once per process.
-    """
-    if path in _COMPLETE:
-        return
-    present = {c.lower() for c in spark.read.parquet(path).columns}
-    missing = [f.name for f in schema.fields if f.name.lower() not in present]
-    if missing:
-        raise ValueError(f"table {name} at {path} lacks the columns {', '.join(missing)}")
-    _COMPLETE.add(path)
+def _missing(spark: SparkSession, path: str, schema: T.StructType) -> list[str]:
+    """Declared columns that some part file lacks, which the reader would fill with NULL."""
+    present = shared_columns(spark, path)
+    return [f.name for f in schema.fields if f.name.lower() not in present]
 
 
 def _infers(name: str, all_columns: bool | None) -> bool:

@@ -60,10 +60,29 @@ def test_stored_summary_is_rebuilt_only_for_changed_tables(spark, parts):
     assert earlier.count() > 0  # still readable after the rebuild
 
 
-def test_missing_warehouse_column_is_named(spark, parts, tmp_path):
-    calendar = spark.read.parquet(f"{parts}/calendar_day.parquet").drop("available")
-    calendar.write.parquet(f"{tmp_path}/calendar_day.parquet")
-    with pytest.raises(ValueError, match="available"):
+@pytest.mark.parametrize("lacking", [0, 2, None])
+@pytest.mark.parametrize("name, column", [("calendar_day", "available"), ("listings", "price")])
+def test_column_missing_from_any_part_file_is_named(spark, data_dir, tmp_path, lacking, name, column):
+    path = f"{tmp_path}/{name}.parquet"
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+    for part in range(3):  # in the first file, in the last one, in all
+        one = rows.drop(column) if lacking in (part, None) else rows
+        one.coalesce(1).write.parquet(f"{path}/part={part}")
+    if name == "listings":
+        assert column not in read_table(spark, str(tmp_path), name).columns
+        found = snapshot.snapshot_input_check(spark, str(tmp_path)).collect()
+        assert column in str(found)
+    else:
+        with pytest.raises(ValueError, match=column):
+            read_table(spark, str(tmp_path), name)
+
+
+def test_table_that_changes_is_looked_at_again(spark, data_dir, tmp_path):
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/calendar_day.parquet")
+    rows.write.parquet(f"{tmp_path}/calendar_day.parquet")
+    assert read_table(spark, str(tmp_path), "calendar_day").count() == rows.count()
+    rows.limit(1).drop("price").write.mode("append").parquet(f"{tmp_path}/calendar_day.parquet")
+    with pytest.raises(ValueError, match="price"):
         read_table(spark, str(tmp_path), "calendar_day")
 
 
