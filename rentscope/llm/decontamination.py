@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentscope.llm.batches import bound_batches, column_bytes, without
+from rentscope.llm.batches import bound_batches, column_bytes, stored, without
 
 WORDS, SPANS, ITEMS = "benchmark_words", "benchmark_spans", "benchmark_items"
 RESULT = T.StructType([
@@ -106,8 +106,17 @@ def find_passages(
 ) -> DataFrame:
     """``docs`` with its word count, covered word runs and matching item ids.
 
-    ``block_bytes`` bounds the benchmark text that is broadcast at once.
+    ``block_bytes`` bounds the benchmark text that is broadcast at once. Of a larger benchmark
+    each block has a pass of its own, whose result is written before the next one begins.
     """
+    return _passes(docs, benchmark, text, item_id, item_text, window, keep_text, block_bytes)
+
+
+def _passes(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
+    window: int = 10, keep_text: bool = True, block_bytes: int = 16 << 20, cut: bool = False,
+) -> DataFrame:
+    """``find_passages``; with ``cut``, the texts come without what was found in them."""
     spark = docs.sparkSession
     bound_batches(spark)
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).cast("string").alias("text"))
@@ -122,17 +131,21 @@ def find_passages(
         kept = [f for f in out.schema.fields if f.name not in (WORDS, SPANS, ITEMS)]
         if last and not keep_text:
             kept = [f for f in kept if f.name != text]
-        out = out.mapInArrow(_scanner(held, window, text, [f.name for f in kept]), T.StructType([*kept, *RESULT.fields]))
+        scan = _scanner(held, window, text, [f.name for f in kept], cut and last)
+        out = out.mapInArrow(scan, T.StructType([*kept, *RESULT.fields]))
+        if not last:
+            out = stored(out, "passages")
     return out
 
 
-def _scanner(held, window: int, text: str, kept: list[str]):
+def _scanner(held, window: int, text: str, kept: list[str], cut: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = WindowSet(held.value, window)
         for batch in batches:
             n_words, spans, found = [], [], []
             before = zip(batch[SPANS].to_pylist(), batch[ITEMS].to_pylist()) if SPANS in batch.schema.names else None
-            for value in column_bytes(batch[text]):
+            texts = column_bytes(batch[text])
+            for i, value in enumerate(texts):
                 words = words_of(value)
                 hit, items = index.scan(words)
                 listed = {x for x in items if x is not None}
@@ -144,8 +157,13 @@ def _scanner(held, window: int, text: str, kept: list[str]):
                 n_words.append(len(words))
                 spans.append(runs(hit))
                 found.append(sorted(listed))
+                if cut and spans[-1]:
+                    texts[i] = _cut(value, spans[-1])
+            columns = {c: batch[c] for c in kept}
+            if cut:
+                columns[text] = pa.array(texts, pa.binary()).cast(pa.string())
             result = [pa.array(x, kind) for x, kind in zip((n_words, spans, found), RESULT_ARROW)]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *result], [*kept, *RESULT.names])
+            yield pa.RecordBatch.from_arrays([*columns.values(), *result], [*kept, *RESULT.names])
 
     return scan
 
@@ -156,21 +174,9 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", *
     A line break takes the place of each cut. Documents of which no word is left are dropped;
     documents without a hit, wordless ones included, stay as they are.
     """
-    found = find_passages(docs, benchmark, text, **options)
-    columns = [c for c in found.columns if c not in RESULT.names]
+    found = _passes(docs, benchmark, text, cut=True, **options)
     covered = F.aggregate(SPANS, F.lit(0), lambda total, run: total + run[1] - run[0])
-    found = found.where((covered == 0) | (covered < F.col(WORDS)))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = column_bytes(batch[text])
-            for i, spans in enumerate(batch[SPANS].to_pylist()):
-                if spans:
-                    texts[i] = _cut(texts[i], spans)
-            new = pa.array(texts, pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([new if c == text else batch[c] for c in columns], columns)
-
-    return found.mapInArrow(cut, T.StructType([found.schema[c] for c in columns]))
+    return found.where((covered == 0) | (covered < F.col(WORDS))).drop(*RESULT.names)
 
 
 def _cut(text: bytes, spans: list[list[int]]) -> bytes:
