@@ -23,10 +23,14 @@ def _as_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any letter; without labels to learn from, all others stay as well."""
-    model = languages.train(docs)
-    known = (F.col("lang_pred") != languages.UNKNOWN) | F.col("text").rlike(r"\p{L}")
-    return languages.identify(docs, model).where(known).select(docs.columns)
+    """Name the language of unlabelled documents, and drop those without any letter.
+
+    Without labels to learn from, documents with letters stay and keep a null ``lang``.
+    """
+    found = languages.identify(docs, languages.train(docs))
+    known = F.nullif("lang_pred", F.lit(languages.UNKNOWN))
+    named = found.withColumn("lang", F.coalesce("lang", known))
+    return named.where(known.isNotNull() | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
