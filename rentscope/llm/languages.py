@@ -12,6 +12,7 @@ table makes every text ``und``. Repeated rows get the same prediction.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -72,7 +73,7 @@ class LanguageModel:
     @classmethod
     def fit(cls, x: np.ndarray, languages: np.ndarray) -> LanguageModel:
         names = sorted(set(languages))
-        families = _families(names, [x[languages == name].mean(axis=0) for name in names])
+        families = _families(names, [x[languages == name].mean(axis=0, dtype=np.float64) for name in names])
         columns = []
         if len(families) > 1:
             columns += [support_vectors(x, np.isin(languages, family)) for family in families]
@@ -132,15 +133,17 @@ def train(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [trigram_frequencies(value) for value in batch["text"].to_pylist()]
-            vectors = pa.array([None if x is None else x.tobytes() for x in found], pa.binary())
+            vectors = pa.array([None if x is None else zlib.compress(x.tobytes(), 1) for x in found], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["language"], vectors], ["language", "vector"])
 
-    sample = drawn.mapInArrow(read, "language string, vector binary").where("vector is not null").collect()
-    if not sample:
+    rows = drawn.mapInArrow(read, "language string, vector binary").where("vector is not null").collect()
+    if not rows:
         return LanguageModel([], [], np.zeros((BUCKETS, 0)))
-    sample.sort(key=lambda row: (row["language"], bytes(row["vector"])))
-    x = np.frombuffer(b"".join(bytes(row["vector"]) for row in sample), np.float32).reshape(-1, BUCKETS)
-    return LanguageModel.fit(x.astype(np.float64), np.array([row["language"] for row in sample]))
+    sample = sorted((row["language"], bytes(row["vector"])) for row in rows)
+    x = np.empty((len(sample), BUCKETS), np.float32)
+    for vector, (_, packed) in zip(x, sample):
+        vector[:] = np.frombuffer(zlib.decompress(packed), np.float32)
+    return LanguageModel.fit(x, np.array([name for name, _ in sample]))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep_text: bool = True) -> DataFrame:
