@@ -9,7 +9,8 @@ smallest hash. Equal strings have equal anchors, so only texts around equal anch
    two of them part, which leaves a few symbols each, and a suffix array over these symbols gives
    the longest match from every cut, in bytes.
 3. An anchor with more than ``CROWD`` different stretches, as at the ends of a passage that many
-   documents share, is too much for one task. Spark counts the hashes of all strings around it instead.
+   documents share, is too much for one task. Spark halves ranges of strings around it instead,
+   until all strings of a range are repeated or none is.
 4. The documents take their repeated spans out.
 
 Null texts count as empty. Texts shorter than ``length`` stay whole. Repeated rows repeat each
@@ -19,6 +20,7 @@ other. Rows are matched by id and text, so repeated or null ids do no harm.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -105,7 +107,7 @@ def repeated_spans(docs: DataFrame, length: int, crowd: int = CROWD) -> DataFram
     crowded = stored(open_stretches.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "crowded")
     if not crowded.isEmpty():
         around = stored(around, "stretches")
-        whole = whole.union(_counted_matches(around.join(crowded, "anchor", "left_semi"), length))
+        whole = whole.union(_halved_matches(around.join(crowded, "anchor", "left_semi"), length))
         around = around.join(crowded, "anchor", "left_anti")
     groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), open_stretches.count() // 10_000)
     partial = around.groupBy(F.pmod("anchor", F.lit(groups))).applyInPandas(
@@ -114,34 +116,47 @@ def repeated_spans(docs: DataFrame, length: int, crowd: int = CROWD) -> DataFram
     return whole.union(partial)
 
 
-def _counted_matches(around: DataFrame, length: int) -> DataFrame:
-    """Repeated spans among stretches that share anchors, by the number of equal hashes."""
+def _halved_matches(around: DataFrame, length: int) -> DataFrame:
+    """Repeated spans among stretches that share anchors, by halving ranges of strings.
 
-    def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = column_bytes(batch["text"])
-            counts = np.array([len(text) - length + 1 for text in texts], np.int64)
-            if not len(counts):
-                continue
-            hashes = np.concatenate([_string_hashes(text, length) for text in texts])
-            row = np.repeat(np.arange(len(texts)), counts)
-            offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            start = batch["start"].to_numpy()[row] + offset
-            columns = [batch[c].take(pa.array(row)) for c in (*KEY, "anchor")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(start), pa.array(hashes.view(np.int64))], [*KEY, "anchor", "start", "string"])
-
-    strings = around.select(*KEY, "anchor", "start", "text").mapInArrow(
-        list_strings, "doc_id long, text_hash long, anchor long, start long, string long"
-    )
-    repeated = stored(strings.groupBy("anchor", "string").count().where("count > 1").drop("count"), "strings")
-    return strings.join(repeated, ["anchor", "string"], "left_semi").select(*KEY, "start", (F.col("start") + length).alias("end"))
-
-
-def _string_hashes(text: bytes, length: int) -> np.ndarray:
-    """Hashes of all strings of ``length`` bytes in a text."""
-    total = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum((np.frombuffer(text, np.uint8) + np.uint64(1)) * POWERS[: len(text)], out=total[1:])
-    return mixed((total[length:] - total[:-length]) * INVERSES[: len(text) - length + 1])
+    A string is known by how many bytes it has before the anchor. All strings of a range share a
+    core, and lie in one hull. If no other stretch has the core, none of them is repeated; if one
+    has the hull, all of them are. Other ranges are halved. So a stretch takes a few rows for each
+    place where its repeats end, not one for each string. Of hulls found repeated, one stretch
+    each goes on as a witness for those still open.
+    """
+    room, width = length - GRAM, 64
+    size, ahead, low = F.octet_length("text"), F.col("ahead"), F.col("low")
+    part = lambda first, end: F.xxhash64(F.substring("text", first.cast("int") + 1, (end - first).cast("int")))
+    place = ["anchor", "low"]
+    rows = around.select("*", F.explode(F.sequence(F.lit(0), F.lit(room), F.lit(width))).alias("low"), F.lit(False).alias("witness"))
+    spans = []
+    while width:
+        high = F.least(low + (width - 1), F.lit(room))
+        held = (low <= ahead) & (high >= ahead + length - size)
+        inside = (high <= ahead) & (ahead - low + length <= size)
+        tested = stored(rows.where(held).withColumns({
+            "core": part(ahead - low, ahead - high + length),
+            "hull": F.when(inside, part(ahead - high, ahead - low + length)),
+        }), "ranges")
+        again = lambda name: tested.where(F.col(name).isNotNull()).groupBy(*place, name).count().where("count > 1").drop("count")
+        judged = stored(
+            tested.join(again("core"), [*place, "core"], "left_semi")
+            .join(again("hull").withColumn("whole", F.lit(True)), [*place, "hull"], "left")
+            .withColumn("whole", F.coalesce("whole", "witness")),
+            "judged",
+        )
+        spans.append(judged.where("whole and not witness").select(
+            *KEY, (F.col("start") + ahead - high).alias("start"), (F.col("start") + ahead - low + length).alias("end")
+        ))
+        width //= 2
+        halves = lambda found: found.select(
+            *around.columns, F.explode(F.array(low, low + width)).alias("low"), "witness"
+        ).where(F.col("low") <= room)
+        still_open = halves(judged.where("not whole"))
+        witnesses = halves(judged.where("whole").dropDuplicates([*place, "hull"]).withColumn("witness", F.lit(True)))
+        rows = still_open.union(witnesses.join(still_open.select(*place).distinct(), place, "left_semi").select(still_open.columns))
+    return reduce(DataFrame.union, spans)
 
 
 def _matches(rows: pd.DataFrame, length: int) -> pd.DataFrame:
