@@ -184,6 +184,34 @@ def bookable_stays(calendar: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def cheapest_stays(calendar: DataFrame, listing: DataFrame, neighbourhood: DataFrame, nights: int = 7) -> DataFrame:
+    """Per neighbourhood name and arrival date: how many listings offer ``nights``, and the cheapest.
+
+    A night can be booked if all its rows are free and one has a price; the highest one counts.
+    The rows are dealt by listing once, for both the nights and the stays; a listing is bounded
+    by its dates. Of the stays only counts and minima move on to the neighbourhoods.
+    """
+    free = F.every(F.coalesce("available", F.lit(False)))
+    dates = (
+        calendar.repartition("listing_id")
+        .groupBy("listing_id", "date")
+        .agg(free.alias("free"), F.max("price").alias("price"))
+        .where("free and price is not null")
+    )
+    stay = Window.partitionBy("listing_id").orderBy("date").rowsBetween(0, nights - 1)
+    stays = dates.select(
+        "listing_id", F.col("date").alias("arrival"), F.sum("price").over(stay).alias("total_price"),
+        F.count("*").over(stay).alias("nights"), F.max("date").over(stay).alias("last_night"),
+    ).where((F.col("nights") == nights) & (F.datediff("last_night", "arrival") == nights - 1))
+    named = listing.where(F.col("minimum_nights") <= nights).join(neighbourhood, "neighbourhood_id")
+    return (
+        stays.join(named.select("listing_id", F.col("name").alias("neighbourhood")), "listing_id")
+        .groupBy("neighbourhood", "arrival")
+        .agg(F.count("*").alias("offers"), F.min(F.struct("total_price", "listing_id")).alias("best"))
+        .select("neighbourhood", "arrival", "offers", F.col("best.total_price").cast("decimal(22,2)").alias("total_price"), "best.listing_id")
+    )
+
+
 def dedupe_listing_days(calendar: DataFrame) -> DataFrame:
     """One row per listing and day; a day scraped twice keeps its most available reading.
 

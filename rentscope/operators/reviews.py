@@ -4,7 +4,7 @@ the hot listing collapses to a handful of rows before a shuffle sees it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,3 +44,46 @@ def monthly_reviews(review: DataFrame, listing: DataFrame, neighbourhood: DataFr
         .groupBy("neighbourhood", "month")
         .agg(F.sum("reviews").cast("bigint").alias("reviews"))
     )
+
+
+def neighbourhood_review_terms(
+    review: DataFrame, listing: DataFrame, neighbourhood: DataFrame, terms: int = 10
+) -> DataFrame:
+    """The words that set each neighbourhood's reviews apart, by log-likelihood ratio.
+
+    Counts reviews with a word, not its uses. Every review also counts under an empty word, so the
+    numbers of reviews come from the same aggregate, and only counts go on from there. Markup is
+    no text, and case is ignored. Reviews without a known neighbourhood or any word are left out.
+    """
+    named = listing.join(neighbourhood.where("name is not null"), "neighbourhood_id")
+    text = F.lower(F.regexp_replace("comments", "<[^>]*>", " "))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{M}]+)"), F.lit(1)))
+    reviews = (
+        review.select("review_id", "listing_id", words.alias("words")).where(F.size("words") > 0)
+        .distinct()  # copies of a review are equal
+        .join(named.select("listing_id", F.col("name").alias("neighbourhood")), "listing_id")
+    )
+    counts = (
+        reviews.select("neighbourhood", F.explode(F.concat("words", F.array(F.lit("")))).alias("word"))
+        .groupBy("neighbourhood", "word").agg(F.count("*").alias("both"))
+    )
+    own = counts.where("word = ''").select(
+        "neighbourhood", F.col("both").alias("own"), F.sum("both").over(Window.partitionBy()).alias("total")
+    )  # a row for each neighbourhood
+    everywhere = counts.groupBy("word").agg(F.sum("both").alias("having"))
+    cells = [
+        ("both", "own", "having"), ("own - both", "own", "total - having"),
+        ("having - both", "total - own", "having"), ("total - own - having + both", "total - own", "total - having"),
+    ]
+    # an empty cell adds nothing
+    part = "if({0} = 0, 0D, ({0}) * ln(({0}) / (cast({1} as double) * ({2}) / total)))"
+    score = F.expr("2 * (" + " + ".join(part.format(o, row, column) for o, row, column in cells) + ")")
+    best = Window.partitionBy("neighbourhood").orderBy(F.desc("score"), "word")
+    return (
+        counts.where("word != ''").join(everywhere, "word").join(own, "neighbourhood")
+        .where("cast(both as decimal(19,0)) * total > cast(having as decimal(19,0)) * own")
+        .withColumn("score", score)
+        .withColumn("position", F.row_number().over(best))
+        .where(F.col("position") <= terms)
+        .select("neighbourhood", "position", "word", F.col("both").alias("reviews"), "score")
+    )

@@ -57,6 +57,12 @@ def bookable_stays(spark: SparkSession, folder: str) -> DataFrame:
     return cal.bookable_stays(t["calendar_day"], t["listing"])
 
 
+def cheapest_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """The cheapest week that can be booked, per neighbourhood and arrival date."""
+    t = read_tables(spark, folder, ["calendar_day", "listing", "neighbourhood"])
+    return cal.cheapest_stays(t["calendar_day"], t["listing"], t["neighbourhood"], nights=7)
+
+
 def calendar_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the scraped calendar into the workspace's one-row-per-listing-day table."""
     table = VersionedTable(spark, workspace(spark, folder, "calendar_merged"))
@@ -76,6 +82,11 @@ def monthly_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.monthly_reviews(t["review"], t["listing"], t["neighbourhood"])
 
 
+def neighbourhood_review_terms(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder, ["review", "listing", "neighbourhood"])
+    return reviews.neighbourhood_review_terms(t["review"], t["listing"], t["neighbourhood"])
+
+
 def listing_metrics(spark: SparkSession, folder: str) -> DataFrame:
     t = _warehouse(spark, folder)
     return ops.listing_metrics(t["listing"], t["neighbourhood"], t["calendar_day"], t["review"])

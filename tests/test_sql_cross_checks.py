@@ -26,6 +26,7 @@ JOBS = {
     "stale_calendar_rows": warehouse.stale_calendar_rows,
     "listing_calendar_coverage": warehouse.listing_calendar_coverage,
     "bookable_stays": warehouse.bookable_stays,
+    "cheapest_stays": warehouse.cheapest_stays,
     "warehouse_cleanup": warehouse.warehouse_cleanup,
     "listing_snapshot_merge": warehouse.listing_snapshot_merge,
     "review_counts": warehouse.review_counts,

@@ -1,13 +1,16 @@
 """Cleaning, merging and estimating warehouse tables, on rows made up for the tests."""
 
 import datetime as dt
+import math
+from collections import Counter
 from decimal import Decimal
 
 import duckdb
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from rentscope.operators import calendar, cleanup, estimates, merging
+from rentscope.operators import calendar, cleanup, estimates, merging, reviews
 from rentscope.plans import warehouse
 from rentscope.plans.sql import statement
 from rentscope.sources.tables import read_tables
@@ -113,3 +116,38 @@ def test_city_summary_matches_sql(spark, data_dir):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/city_{name}.parquet')")
     want = con.execute(statement("ops_summary")).fetchall()
     assert_rows_equal(warehouse.city_summary(spark, folder).collect(), want, ordered=True)
+
+
+def test_cheapest_stay_takes_the_highest_price_of_a_night(spark):
+    free = lambda listing_id, days, price: [(listing_id, day(1, d), True, Decimal(price)) for d in days]
+    rows = [*free(1, range(1, 9), "10.00"), *free(2, range(1, 8), "9.00"), *free(3, range(1, 8), "10.00"), *free(4, range(1, 8), "1.00")]
+    rows += [(2, day(1, 3), True, Decimal("16.00")), (3, day(1, 4), True, None), (4, day(1, 5), None, None)]
+    listing = frame(spark, [home(i, "5.00", neighbourhood_id=i % 2 + 1) for i in (1, 2, 3, 4)], "listing")
+    names = frame(spark, [(1, None), (2, None)], "neighbourhood")
+    found = calendar.cheapest_stays(frame(spark, rows, "calendar_day"), listing, names).orderBy("arrival").collect()
+    assert [tuple(r) for r in found] == [(None, day(1, 1), 3, Decimal("70.00"), 1), (None, day(1, 2), 1, Decimal("70.00"), 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_review_terms_equal_plain_counts(spark, data_dir, folder):
+    t = read_tables(spark, f"{data_dir}/{folder}", ["review", "listing", "neighbourhood"])
+    names = {r[0]: r[1] for r in t["neighbourhood"].collect() if r[1] is not None}
+    place = {r["listing_id"]: names.get(r["neighbourhood_id"]) for r in t["listing"].collect()}
+    seen = {}
+    for r in t["review"].collect():
+        text = regex.sub("<[^>]*>", " ", r["comments"] or "").lower()
+        if place.get(r["listing_id"]) and (words := set(regex.findall(r"[\p{L}\p{M}]+", text))):
+            seen[r["review_id"]] = (place[r["listing_id"]], words)
+    own, having = Counter(g for g, _ in seen.values()), Counter(w for _, words in seen.values() for w in words)
+    both, n, scores = Counter((g, w) for g, words in seen.values() for w in words), len(seen), {}
+    for (g, w), k in both.items():
+        a, b = own[g], having[w]
+        cells = [(k, a * b), (a - k, a * (n - b)), (b - k, (n - a) * b), (n - a - b + k, (n - a) * (n - b))]
+        if k * n > b * a:
+            scores.setdefault(g, []).append((-2 * sum(o * math.log(o * n / e) for o, e in cells if o), w, k))
+    found = reviews.neighbourhood_review_terms(t["review"], t["listing"], t["neighbourhood"]).collect()
+    assert len(found) == sum(min(10, len(terms)) for terms in scores.values())
+    for row in found:
+        score, _, _ = sorted(scores[row["neighbourhood"]])[row["position"] - 1]
+        assert row["score"] == pytest.approx(-score)
+        assert any(w == row["word"] and k == row["reviews"] and s == pytest.approx(score) for s, w, k in scores[row["neighbourhood"]])
