@@ -80,6 +80,24 @@ REVIEW = T.StructType(
     ]
 )
 
+# One complete city, in a warehouse of its own with fewer columns.
+CITY_NEIGHBOURHOOD = T.StructType([T.StructField("neighbourhood_id", T.LongType()), T.StructField("name", T.StringType())])
+CITY_LISTING = T.StructType(
+    [
+        T.StructField("listing_id", T.LongType()),
+        T.StructField("neighbourhood_id", T.LongType()),
+        T.StructField("listing_price", PRICE),
+        T.StructField("minimum_nights", T.IntegerType()),
+    ]
+)
+CITY_REVIEW = T.StructType(
+    [
+        T.StructField("review_id", T.LongType()),
+        T.StructField("listing_id", T.LongType()),
+        T.StructField("date", T.DateType()),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "listings": LISTINGS,
     "segments": SEGMENTS,
@@ -88,6 +106,10 @@ TABLES: dict[str, T.StructType] = {
     "listing": LISTING,
     "calendar_day": CALENDAR_DAY,
     "review": REVIEW,
+    "city_neighbourhood": CITY_NEIGHBOURHOOD,
+    "city_listing": CITY_LISTING,
+    "city_calendar_day": CALENDAR_DAY,
+    "city_review": CITY_REVIEW,
 }
 
 SNAPSHOT_SUMMARY = T.StructType(
