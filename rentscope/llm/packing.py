@@ -3,8 +3,8 @@
 Documents are encoded, closed with an end id and, where longer than a sequence, cut into
 full-length pieces and a rest. Only how many pieces have each length decides the packing, and
 there are at most as many lengths as a sequence has tokens. So the search runs on that small
-histogram: it completes the largest piece left with an undominated filling, repeats the filling
-as often as the histogram allows, and goes back to other fillings while the waste so far still
+histogram: it completes the largest piece left with an undominated filling of one, two or more
+pieces (the last by the lengths that pieces reach together), repeats the filling as often as the histogram allows, and goes back to other fillings while the waste so far still
 allows fewer sequences than the best packing known. Spark then numbers the pieces of each length
 and reads their places off the plan.
 
@@ -49,6 +49,25 @@ class Completions:
         best = int(np.argmax(large + small))
         return tuple(int(x) for x in (large[best], small[best]) if x)
 
+    def fullest(self, space: int) -> Pattern:
+        """The pieces, however many, that fill ``space`` best; larger ones where there is a choice."""
+        reached, steps = 1, []  # bit n: some pieces are n long together
+        for length in np.flatnonzero(self.counts[: space + 1])[::-1].tolist():
+            left, times = min(int(self.counts[length]), space // length), 1
+            while left:
+                times = min(times, left)
+                steps.append((reached, length, times))
+                reached |= reached << length * times & (2 << space) - 1
+                left, times = left - times, 2 * times
+            if reached >> space:
+                break
+        total, pieces = reached.bit_length() - 1, []
+        for before, length, times in reversed(steps):
+            if not before >> total & 1:
+                pieces += [length] * times
+                total -= length * times
+        return tuple(pieces[::-1])
+
     def around(self, largest: int, capacity: int) -> list[Pattern]:
         """Fillings by falling waste: one with more pieces stays only if it wastes less."""
         self.counts[largest] -= 1
@@ -72,6 +91,10 @@ class Completions:
             space -= single
         for length in taken:
             self.counts[length] += 1
+        if least:
+            rest = self.fullest(capacity - largest)
+            if capacity - largest - sum(rest) < least:
+                kept.append(rest)
         self.counts[largest] += 1
         return [(largest, *rest) for rest in reversed(kept)]
 
