@@ -45,13 +45,8 @@ APPROX_MEDIAN_ACCURACY = 10_000
 HISTORY_MONTHS = 12
 
 
-def largest_first(df: DataFrame) -> DataFrame:
-    """Order by listing count, largest first, then name; a NULL name sorts last."""
-    return df.orderBy(F.desc("num_listings"), F.asc_nulls_last("neighbourhood"))
-
-
 def largest_first_small(df: DataFrame) -> DataFrame:
-    """:func:`largest_first` for a result with one row per neighbourhood.
+    """Order one row per neighbourhood by listing count, then name; a NULL name sorts last.
 
     Neighbourhoods are a fixed, small set, so the rows are gathered into one partition
     and sorted there, which saves the sampling pass of a distributed sort.
@@ -111,28 +106,6 @@ def _measured(
     return _Measured(ctes, frames, has_calendar, has_reviews)
 
 
-def listing_measures(
-    listing: DataFrame,
-    neighbourhood: DataFrame,
-    calendar: DataFrame | None = None,
-    review: DataFrame | None = None,
-    anchor: Column | None = None,
-    counters: DataFrame | None = None,
-    reviews_per_listing: DataFrame | None = None,
-) -> DataFrame:
-    """Per warehouse listing with a known neighbourhood, exact per-listing measures.
-
-    With ``calendar``: rate_30 and rate_365 (decimal, 0 without rows) and price_30
-    (decimal, NULL without priced window rows). With ``review``: total_reviews (0 when
-    none). Incremental jobs pass the per-listing ``counters`` (as made by
-    :func:`listing_calendar_counters`) and ``reviews_per_listing`` (listing_id,
-    total_reviews) they maintain instead of the raw facts. The per-listing fact tables
-    arrive hash-partitioned by listing id, so the joins shuffle only the listing side.
-    """
-    m = _measured(listing, neighbourhood, calendar, review, anchor, counters, reviews_per_listing)
-    return listing.sparkSession.sql(f"WITH {m.ctes} SELECT * FROM measured", **m.frames)
-
-
 def listing_metrics(
     listing: DataFrame, neighbourhood: DataFrame, calendar: DataFrame, review: DataFrame
 ) -> DataFrame:
@@ -166,7 +139,7 @@ def ops_summary(
     Leaving out ``calendar`` or ``review`` leaves out the measures built from them,
     so a dashboard card that needs only listing counts never reads the facts.
     ``counters`` and ``reviews_per_listing`` replace the raw facts with maintained
-    per-listing tables (see :func:`listing_measures`).
+    per-listing tables: :func:`listing_calendar_counters`, and listing_id with total_reviews.
 
     The per-listing fact tables are built first; the joins, the roll-up and the
     median are then one SQL statement over them, which Spark analyzes once. Sums and
