@@ -149,7 +149,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int, steps: int = 1000)
 
 def token_pieces(
     docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, doc_id: str = "doc_id",
-    text: str = "text", with_ids: bool = False, known_pieces: int = 250_000,
+    text: str = "text", with_ids: bool = False, known_pieces: int = 800_000,
 ) -> DataFrame:
     """Documents as pieces of at most ``capacity`` ids; ``ids`` are little-endian 32-bit."""
     bound_batches(docs.sparkSession)

@@ -29,6 +29,9 @@ PLAIN_PARTS = {
 #: A blank between white space or the end: such texts can't be cut at single blanks.
 JOINED_BLANKS = re.compile(r"\s (?:\s|\Z)")
 
+#: Writers of so many ids.
+PACKED = [struct.Struct(f"<{n}I").pack for n in range(16)]
+
 
 def read_tokenizer(path: str) -> str:
     """The text of a tokenizer file, small enough to send along with tasks.
@@ -61,14 +64,13 @@ class Known(dict):
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids."""
 
-    def __init__(self, definition: str, known_pieces: int = 250_000):
+    def __init__(self, definition: str, known_pieces: int = 800_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         kind = _pipeline(json.loads(definition))
         self.by_piece, self.leading_blank, self.lower = kind is not None, kind == "blank", kind == "lower"
         self.split = PLAIN_PARTS[kind].findall if kind else None
-        blank = " " if self.leading_blank else ""
-        self.pieces = Known(lambda piece: self._piece(blank + piece), known_pieces)
+        self.pieces = Known(self._word, known_pieces)
         self.parts = Known(self._part, known_pieces // 2)
         self.merge = self.tokenizer.model.tokenize
         letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -83,6 +85,12 @@ class Encoder:
         first, *rest = text.split(" ")
         return self._piece(first) + b"".join(map(self.pieces.__getitem__, rest))
 
+    def _word(self, piece: str) -> bytes:
+        """What stands between two blanks, most often a word of plain letters."""
+        if piece.isascii() and piece.isalpha():
+            return self._merged(self.mapped[32] + piece if self.leading_blank else piece.lower())
+        return self._piece(" " + piece if self.leading_blank else piece)
+
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -92,8 +100,11 @@ class Encoder:
         return self._whole(piece)
 
     def _part(self, part: str) -> bytes:
-        found = self.merge(part.translate(self.mapped))
-        return struct.pack(f"<{len(found)}I", *[token.id for token in found])
+        return self._merged(part.translate(self.mapped))
+
+    def _merged(self, mapped: str) -> bytes:
+        ids = [token.id for token in self.merge(mapped)]
+        return PACKED[len(ids)](*ids) if len(ids) < len(PACKED) else struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _pipeline(definition: dict) -> str | None:
@@ -112,10 +123,10 @@ def _pipeline(definition: dict) -> str | None:
 _ENCODERS: dict[tuple[str, int], Encoder] = {}
 
 
-def encoder(definition: str, known_pieces: int = 250_000) -> Encoder:
+def encoder(definition: str, known_pieces: int = 800_000) -> Encoder:
     """The encoder of this Python worker, kept with its known words from task to task.
 
-    Varied text encodes faster with more ``known_pieces``; 250,000 take about 150 MB.
+    Varied text encodes faster with more ``known_pieces``; 800,000 take about 300 MB.
     """
     key = (definition, known_pieces)
     if key not in _ENCODERS:
