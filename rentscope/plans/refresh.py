@@ -86,7 +86,7 @@ def write_summary(spark: SparkSession, summary: DataFrame, store: Store, inputs:
     version as complete. ``inputs`` says which state of the input tables it was built from.
     """
     ensure_schema(spark, store.schema, store.location)
-    version = _new_version()
+    version = new_version()
     path = _stored_path(store, "by_size", inputs, version)
     name = write_stored_table(summary, store.schema, f"{SUMMARY_TABLE}_s{version}", path, layout())
     by_name = spark.table(name).repartition(1).sortWithinPartitions("neighbourhood")
@@ -180,11 +180,16 @@ class RefreshResult:
     checks: dict
 
 
-def _new_version() -> str:
+def new_version() -> str:
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{now}_{uuid.uuid4().hex[:8]}"
 
 
+def version_path(store: Store, version: str) -> str:
+    """Where a refresh keeps the files of one version."""
+    return f"{store.location}/{SUMMARY_TABLE}_versions/{version}"
+
+
 def published_summary(spark: SparkSession, store: Store) -> DataFrame | None:
     """The published summary, or None before the first successful refresh.
 
@@ -200,8 +205,7 @@ def published_summary(spark: SparkSession, store: Store) -> DataFrame | None:
     if latest is None:
         return None
     ensure_schema(spark, store.schema, store.location)
-    version_path = f"{store.location}/{SUMMARY_TABLE}_versions/{latest['version']}"
-    target = register_stored_table(spark, store.schema, latest["table_name"], version_path)
+    target = register_stored_table(spark, store.schema, latest["table_name"], version_path(store, latest["version"]))
     point_view(spark, store.schema, PUBLISHED_VIEW, target)
     return read_stored(spark, f"`{store.schema}`.`{PUBLISHED_VIEW}`")
 
@@ -215,9 +219,9 @@ def refresh_summary(
     ``raise_on_failure`` is set.
     """
     ensure_schema(spark, store.schema, store.location)
-    version = _new_version()
+    version = new_version()
     table = f"{SUMMARY_TABLE}_v{version}"
-    path = f"{store.location}/{SUMMARY_TABLE}_versions/{version}"
+    path = version_path(store, version)
     name = write_stored_table(summary, store.schema, table, path, layout())
     written = spark.table(name)
     checks = quality.ops_checks(written).first().asDict()

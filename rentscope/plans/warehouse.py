@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import calendar as cal
-from rentscope.operators import cleanup, estimates, merging, ops, profiling, quality, reviews, serving
+from rentscope.operators import cleanup, estimates, forecasts, merging, ops, profiling, quality, reviews, serving
 from rentscope.plans.snapshot import pseudonym_salt
 from rentscope.schemas import LISTING
 from rentscope.session import schema_name, workspace
@@ -164,12 +164,21 @@ def orphan_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean warehouse tables and say what became of every row.
 
-    Each run writes to a folder of its own: ``clean/<table>`` holds the kept rows,
-    ``quarantine/<table>`` the unattached and conflicting ones with their ``fate``. The
-    counts are those of the written tables; what a table has beyond them is copies.
+    Each run writes to a folder of its own; see :func:`clean_tables`.
     """
     t = _warehouse(spark, folder)
-    place = workspace(spark, folder, "cleanup", uuid.uuid4().hex)
+    counts = clean_tables(t, workspace(spark, folder, "cleanup", uuid.uuid4().hex))
+    return cleanup.fate_counts(counts, t["listing"])
+
+
+def clean_tables(t: dict[str, DataFrame], place: str) -> dict[str, dict[str, int]]:
+    """Split the warehouse tables ``t`` by the fate of their rows, and count the rows of each.
+
+    ``clean/<table>`` under ``place`` holds the kept rows, ``quarantine/<table>`` the unattached
+    and conflicting ones with their ``fate``. The counts are those of the written tables; what a
+    table has beyond them is copies.
+    """
+    spark = t["listing"].sparkSession
     counts = {}
 
     def split(table: str, owners: DataFrame, key: str) -> None:
@@ -192,7 +201,7 @@ def warehouse_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     listing_ids = spark.read.schema(LISTING).parquet(f"{place}/clean/listing").select("listing_id")
     split("calendar_day", listing_ids, "listing_id")
     split("review", listing_ids, "listing_id")
-    return cleanup.fate_counts(counts, t["listing"])
+    return counts
 
 
 def listing_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,16 +210,28 @@ def listing_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
     The view ``listing_current`` moves to the new version once it is complete. Snapshot
     rows that can't be merged go to a quarantine table of the same run.
     """
+    return write_listing_version(spark, folder)[0]
+
+
+def write_listing_version(spark: SparkSession, folder: str) -> tuple[DataFrame, str, DataFrame]:
+    """The merged listings as a new version: its rows, its path, and the rejected snapshot rows."""
     t = read_tables(spark, folder, ["listings", "listing", "neighbourhood"])
     version, schema = uuid.uuid4().hex, schema_name(folder)
     ensure_schema(spark, schema, workspace(spark, folder, "catalog"))
     snapshot = merging.snapshot_by_listing(t["listings"])
-    merging.rejected_rows(t["listings"], snapshot).write.parquet(workspace(spark, folder, "rejected_listings", version))
+    quarantine = workspace(spark, folder, "rejected_listings", version)
+    rejected = merging.rejected_rows(t["listings"], snapshot)
+    rejected.write.parquet(quarantine)
     merged = merging.merge_listings(t["listing"], t["neighbourhood"], snapshot)
     path = workspace(spark, folder, "catalog", "listing_versions", version)
     name = write_stored_table(merged, schema, f"listing_v{version}", path)
     point_view(spark, schema, "listing_current", name)
-    return spark.read.schema(merged.schema).parquet(path)
+    return spark.read.schema(merged.schema).parquet(path), path, spark.read.schema(rejected.schema).parquet(quarantine)
+
+
+def listing_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder, ["listing", "review"])
+    return forecasts.listing_demand_forecast(t["listing"], t["review"])
 
 
 def listing_price_estimates(spark: SparkSession, folder: str) -> DataFrame:
