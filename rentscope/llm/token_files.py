@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentscope.llm.batches import column_bytes
 from rentscope.llm.tokens import encoder
 
 #: Ids in a word and bits for each, by selector; selector 0 is the escape.
@@ -130,24 +131,24 @@ def write_token_files(
         .sortWithinPartitions("doc_id", "text")
         .withColumn("part", F.spark_partition_id())
     )
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], "<u4")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer)
         held, keys, lengths, size, first, part = [], [], [], 0, 0, 0
 
         def close() -> pa.RecordBatch:
-            words, blocks, escapes = pack(np.frombuffer(b"".join(held), "<u4"), block_ids)
+            words, blocks, escapes = pack(np.concatenate(held), block_ids)
             row = (part, first, keys, lengths, size, block_ids, blocks, words.astype("<u8").tobytes(), escapes.astype("<u8").tobytes())
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, SEGMENT_ARROW)], schema=SEGMENT_ARROW)
 
         for batch in batches:
-            for key, value, part in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "part"))):
-                ids = own.encode(value) + end
-                held.append(ids)
+            texts = own.encode_all(column_bytes(batch["text"]))
+            for key, ids, part in zip(batch["doc_id"].to_pylist(), texts, batch["part"].to_pylist()):
+                held += (ids, end)
                 keys.append(key)
-                lengths.append(len(ids) // 4)
-                size += len(ids) // 4
+                lengths.append(len(ids) + 1)
+                size += len(ids) + 1
                 if size >= segment_ids:
                     yield close()
                     held, keys, lengths, size, first = [], [], [], 0, first + size

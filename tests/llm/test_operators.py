@@ -76,6 +76,26 @@ def test_ids_equal_the_whole_tokenizer(texts, name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_of_texts_cut_together_equal_the_whole_tokenizer(texts, name):
+    encoder = Encoder(read_tokenizer(name), known_pieces=50)
+    rng = random.Random(3)
+    signs = [*"  \n\n\t\r.,'!17azsSÉé×ßπΣж世ế’😀\u0301\u0085\u00a0\u2003\u3000\x00\x1c\x7f", "'ll", "word", "<|endoftext|>"]
+    odd = ["".join(rng.choices(signs, k=rng.randrange(12))) for _ in range(5000)]
+    rows = [None, *odd, *(t for _, t in texts)]
+    found = encoder.encode_all([t and t.encode() for t in rows], at_once=2000)
+    for text, ids in zip(rows, found, strict=True):
+        assert ids.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, text
+
+
+def test_a_word_is_merged_once_whatever_follows_it():
+    encoder, merged = Encoder(read_tokenizer("byte_bpe_50k.json")), []
+    merge = encoder.merge
+    encoder.merge = lambda piece: merged.append(piece) or merge(piece)
+    list(encoder.encode_all([b"So bright, so bright. So bright!\nSo bright\nso bright; bright"]))
+    assert sorted(merged) == sorted(["So", "Ġbright", ",", "Ġso", ".", "ĠSo", "!", "Ċ", "so", ";"])
+
+
 def test_token_files_round_trip(spark, texts, docs, empty, tmp_path):
     definition = read_tokenizer("byte_bpe_50k.json")
     encoder = Encoder(definition)
