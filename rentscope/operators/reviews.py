@@ -58,19 +58,20 @@ def neighbourhood_review_terms(
     named = listing.join(neighbourhood.where("name is not null"), "neighbourhood_id")
     text = F.lower(F.regexp_replace("comments", "<[^>]*>", " "))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{M}]+)"), F.lit(1)))
+    # A string takes less room in a shuffle than an array. Without words it is null, and makes no rows below.
+    line = F.nullif(F.array_join(words, " "), F.lit(""))
     reviews = (
-        review.select("review_id", "listing_id", words.alias("words")).where(F.size("words") > 0)
+        review.select("review_id", "listing_id", line.alias("words"))
         .distinct()  # copies of a review are equal
         .join(named.select("listing_id", F.col("name").alias("neighbourhood")), "listing_id")
     )
     counts = (
-        reviews.select("neighbourhood", F.explode(F.concat("words", F.array(F.lit("")))).alias("word"))
+        reviews.select("neighbourhood", F.explode(F.concat(F.split("words", " "), F.array(F.lit("")))).alias("word"))
         .groupBy("neighbourhood", "word").agg(F.count("*").alias("both"))
     )
-    own = counts.where("word = ''").select(
-        "neighbourhood", F.col("both").alias("own"), F.sum("both").over(Window.partitionBy()).alias("total")
-    )  # a row for each neighbourhood
-    everywhere = counts.groupBy("word").agg(F.sum("both").alias("having"))
+    # No word is in more reviews than the empty one. A filter on it would be pushed down and count all words again.
+    own = counts.groupBy("neighbourhood").agg(F.max("both").alias("own"))
+    own = own.withColumn("total", F.sum("own").over(Window.partitionBy()))  # a row for each neighbourhood
     cells = [
         ("both", "own", "having"), ("own - both", "own", "total - having"),
         ("having - both", "total - own", "having"), ("total - own - having + both", "total - own", "total - having"),
@@ -80,7 +81,8 @@ def neighbourhood_review_terms(
     score = F.expr("2 * (" + " + ".join(part.format(o, row, column) for o, row, column in cells) + ")")
     best = Window.partitionBy("neighbourhood").orderBy(F.desc("score"), "word")
     return (
-        counts.where("word != ''").join(everywhere, "word").join(own, "neighbourhood")
+        counts.withColumn("having", F.sum("both").over(Window.partitionBy("word"))).join(own, "neighbourhood")
+        # The empty word is as frequent everywhere, so it doesn't pass.
         .where("cast(both as decimal(19,0)) * total > cast(having as decimal(19,0)) * own")
         .withColumn("score", score)
         .withColumn("position", F.row_number().over(best))

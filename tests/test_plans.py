@@ -61,3 +61,8 @@ def test_reviews_are_combined_before_the_join(spark, data_dir):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.find("Join")
     assert join_at >= 0 and "Aggregate" in plan[join_at:]
+
+
+def test_review_words_are_counted_once(spark, data_dir):
+    plan = _plan(warehouse.neighbourhood_review_terms(spark, f"{data_dir}/sf0.01"))
+    assert plan.partition("Initial Plan")[0].count("Generate explode") == 1

@@ -10,6 +10,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from rentscope import schemas
 from rentscope.operators import calendar, cleanup, estimates, merging, reviews
 from rentscope.plans import warehouse
 from rentscope.plans.sql import statement
@@ -151,3 +152,13 @@ def test_review_terms_equal_plain_counts(spark, data_dir, folder):
         score, _, _ = sorted(scores[row["neighbourhood"]])[row["position"] - 1]
         assert row["score"] == pytest.approx(-score)
         assert any(w == row["word"] and k == row["reviews"] and s == pytest.approx(score) for s, w, k in scores[row["neighbourhood"]])
+
+
+def test_review_terms_of_copies_and_of_reviews_without_words(spark):
+    texts = [(1, 1, "Quiet <br/>flat"), (1, 1, "Quiet <br/>flat"), (1, 1, "quiet"), (2, 1, None), (3, 1, "<b>12</b>"), (4, 2, "flat"), (None, 2, "Loud"), (5, 9, "loud")]
+    rows = [(i, listing_id, day(1, 1), None, None, text) for i, listing_id, text in texts]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.REVIEW)  # ids may be null here
+    listing = frame(spark, [home(1, "5.00"), home(2, "5.00", neighbourhood_id=2)], "listing")
+    names = frame(spark, [(1, "North"), (2, "South")], "neighbourhood")
+    found = reviews.neighbourhood_review_terms(spark.createDataFrame(rows, schema), listing, names).collect()
+    assert sorted((r.neighbourhood, r.position, r.word, r.reviews) for r in found) == [("North", 1, "quiet", 2), ("South", 1, "loud", 1)]
