review_upsert_stream: pass a first delivery once, without a cache

Symptom: Every delivery was cached whole and passed twice, even when the table was still empty.
Evidence: One stage copied 903,000 reviews with their texts into the cache to find their buckets of ids, and a second one read them from there. An empty table has no buckets to compare with.
Fix: While the table is empty, a delivery goes straight to the step that drops copies and writes. Later deliveries are handled as before.
Effect: at 1 GB of input CPU 309 -> 284 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 1.32 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1509 -> 1234 s, shuffle 6.83 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 28.44 -> 8.35 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 310 -> 254 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 1.30 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -86,6 +86,10 @@ def review_upsert_stream(
         name, before = stream_batch(batch, batch_id), table.current()
         if before.batches.get(name[0], -1) >= batch_id:
             return
+        if not before.parts:  # nothing to compare with, so the batch is passed once and needs no cache
+            rows = batch.dropDuplicates(["review_id"]).select(*schemas.REVIEW.names)
+            table.commit(before, table.write(rows.withColumn("bucket", bucket), "bucket"), name)
+            return
         batch = batch.persist()
         try:
             touched = [str(row["bucket"]) for row in batch.select(bucket).distinct().collect()]

@@ -1,9 +1,11 @@
 """Streams fed in several batches, stopped and restarted, equal the batch jobs."""
 
+import datetime as dt
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from rentscope import schemas
 from rentscope.operators import calendar, ops, reviews
@@ -14,6 +16,7 @@ from rentscope.streaming import continuous
 from rentscope.streaming import reviews as review_streams
 from rentscope.streaming.common import read_stream
 from tests.compare import assert_rows_equal
+from tests.fixtures import frame
 
 
 PIECES = 4
@@ -76,6 +79,23 @@ def test_review_upsert_stream(spark, tables):
     assert_rows_equal(got.collect(), reviews.review_dedup(tables["review"]).collect())
 
 
+def test_first_delivery_of_reviews_is_not_cached(spark, monkeypatch):
+    base, cached = f"{shared_root(spark)}/stream-{uuid.uuid4().hex[:8]}", []
+    persist = DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: cached.append(df) or persist(df, *level))
+
+    def deliver(*rows):
+        rows = [(i, 1, dt.date(2024, 1, 1), None, None, text) for i, text in rows]
+        frame(spark, rows, "review").coalesce(1).write.mode("append").parquet(f"{base}/in")
+        stream = read_stream(spark, f"{base}/in", schemas.REVIEW)
+        stored = review_streams.review_upsert_stream(spark, stream, f"{base}/out", f"{base}/ck", bucket_ids=2)
+        return sorted((r.review_id, r.comments) for r in stored.collect())
+
+    assert deliver((1, "a"), (1, "a"), (2, None), (5, ""), (5, "")) == [(1, "a"), (2, None), (5, "")]
+    assert not cached
+    assert deliver((1, "later"), (3, "c"), (3, "c")) == [(1, "a"), (2, None), (3, "c"), (5, "")]
+
+
 def test_calendar_rates_stream(spark, tables):
     got = _run_twice(
         spark,
