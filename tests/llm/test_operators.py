@@ -5,7 +5,9 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -170,22 +172,39 @@ def test_documents_stay_without_known_languages(spark, texts, label):
     assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, t, _ in rows if any(map(str.isalpha, t or ""))]
 
 
-def test_top_scores_match_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [30, 3])
+def test_top_scores_match_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(top_scores, "PIECE_ROWS", 2)
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(size=10).tolist()) for i in range(80)]
     vectors[7] = (7, vectors[3][1])
-    odd = [(100, None), (101, [1.0, None]), (102, [float("nan")] * 10), (103, [float("inf")] * 10), (104, [2.0, 1.0])]
-    table = spark.createDataFrame([*vectors, *odd], "vec_id long, embedding array<double>").repartition(4)
-    whole = {i: np.floor(64 * np.pad(v, (0, 10 - len(v)))).astype(int) for i, v in [*vectors, odd[-1]]}
+    odd = [(100, None), (101, [1.0, None]), (102, [float("nan")] * 10), (103, [float("inf")] * 10), (None, [9.0] * 10), (104, [3.0, 0.0])]
+    short = [(104, [2.0, 1.0]), (120, [])]  # of two vectors with one id, the smaller counts
+    table = spark.createDataFrame([*vectors, *odd, *short], "vec_id long, embedding array<double>").repartition(4)
+    whole = {i: np.floor(64 * np.pad(v, (0, 10 - len(v)))).astype(int) for i, v in [*vectors, *short]}
     want = []
     for q in [i for i in whole if i % 20 == 0]:
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
         want += [(q, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
-    got = top_scores.top_scores(table, F.col("vec_id") % 20 == 0, k=5, block_rows=30)
+    got = top_scores.top_scores(table, F.col("vec_id") % 20 == 0, k=5, block_rows=block_rows)
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
     assert top_scores.top_scores(table.where("false"), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_every_pair_of_blocks_has_its_own_task(spark, monkeypatch):
+    def tasks(k, gather):
+        def score(block, pieces):
+            found = [TaskContext.get().partitionId(), block["pair"][0].as_py(), 0]
+            return pa.table([pa.array([value], pa.int64()) for value in found], ["query_id", "vec_id", "score"])
+
+        return score
+
+    monkeypatch.setattr(top_scores, "_scorer", tasks)
+    table = spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))
+    found = top_scores.top_scores(table, F.col("vec_id") % 10 == 0, block_rows=10).collect()
+    assert sorted((row["query_id"], row["vec_id"]) for row in found) == [(i, i) for i in range(40)]
+
+
 def test_suffix_arrays_are_sorted():
     rng = random.Random(4)
     for _ in range(500):
